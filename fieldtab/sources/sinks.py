@@ -17,9 +17,13 @@ from pyspark.sql.utils import AnalysisException
 from fieldtab.session import new_run_id
 
 
-def write_report_table(df: DataFrame, path: str, order_by: str = "row_order") -> DataFrame:
-    """Persist a finished report table, rows sorted by ``row_order``, and read it back."""
-    df.orderBy(order_by).write.mode("errorifexists").parquet(path)
+def write_report_table(df: DataFrame, path: str, order_by="row_order") -> DataFrame:
+    """Persist a finished report table, rows sorted by ``order_by``, and read it back.
+
+    Report tables are small (a few rows per zone), so one sorted file is written.
+    """
+    cols = [order_by] if isinstance(order_by, str) else list(order_by)
+    df.coalesce(1).sortWithinPartitions(*cols).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -31,7 +35,7 @@ def write_chart_data(df: DataFrame, path: str, facet: str) -> DataFrame:
     """
     (df.repartition(facet).write.mode("errorifexists")
      .partitionBy(facet).parquet(path))
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
