@@ -98,14 +98,19 @@ def cumulative_counts(df: DataFrame, by: list[str], value: str,
     map-side, range-partitioned on (group, value), summed per partition,
     and each partition's offset inside its group comes from a window over
     the small table of partition sums. No task ever holds more than one
-    range of one group, however large the group.
+    range of one group, however large the group. Runs one eager job that
+    checkpoints the (small) table of distinct-value counts to the session's
+    checkpoint folder.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.where(F.col(value).isNotNull()).groupBy(*by, value)
               .agg(F.count(F.lit(1)).alias("n")))
+    # The range bounds come from a sample, so two evaluations of the same
+    # exchange may cut differently; a reliable checkpoint fixes each row's
+    # range once, for both uses below and for any recomputation.
     ranged = (counts.repartitionByRange(parts, *by, value)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     sums = ranged.groupBy(*by, "_part").agg(F.sum("n").alias("_part_n"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*by, "_part",
