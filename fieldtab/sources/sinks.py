@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fieldtab.session import new_run_id
@@ -44,24 +43,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _list_versions(spark: SparkSession, root: str) -> list[str]:
-    try:
-        markers = (spark.read.format("binaryFile").load(f"{root}/v=*/_SUCCESS")
-                   .select("path").collect())
-    except AnalysisException:
-        return []
-    return sorted({row.path.rsplit("/", 2)[-2].split("=", 1)[1] for row in markers})
-
-
 class VersionedTable:
-    """A Parquet table kept as immutable versions ``<root>/v=<key>-<attempt>``.
-
-    A merge reads the newest committed version, writes the merged rows as a
-    new version and never rewrites or removes a version, so a failed merge
-    leaves the table as it was and readers never see partial data. A version
-    is committed once Spark's ``_SUCCESS`` marker exists; a retried commit of
-    the same key (say, a replayed micro-batch) finds it and writes nothing.
-    Keys must sort in commit order (run ids, zero-padded batch ids).
+    """A Parquet table kept as immutable versions, each recorded once it is complete.
+
+    Data of a version goes to ``<root>/data/<version>``; only after that
+    write succeeds is a one-line record written to ``<root>/commits/<version>``.
+    Readers take the newest recorded version, so a failed merge leaves the
+    table as it was and nobody reads partial data. Versions are never
+    rewritten or removed. A retried commit of the same key (say, a replayed
+    micro-batch) finds its record and writes nothing. Keys must sort in
+    commit order (run ids, zero-padded batch ids).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,13 +60,19 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[str]:
-        return _list_versions(self.spark, self.root)
+        try:
+            records = (self.spark.read.option("recursiveFileLookup", True)
+                       .text(f"{self.root}/commits").collect())
+        except AnalysisException:
+            return []
+        return sorted({r.value for r in records})
+
+    def _read(self, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/data/{version}")
 
     def current(self) -> DataFrame | None:
         found = self.versions()
-        if not found:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={found[-1]}")
+        return self._read(found[-1]) if found else None
 
     def committed(self, key: str) -> str | None:
         for version in self.versions():
@@ -89,5 +86,7 @@ class VersionedTable:
         done = self.committed(key)
         if done is None:
             done = f"{key}-{uuid.uuid4().hex[:8]}"
-            df.write.mode("errorifexists").parquet(f"{self.root}/v={done}")
-        return self.spark.read.parquet(f"{self.root}/v={done}")
+            df.write.mode("errorifexists").parquet(f"{self.root}/data/{done}")
+            (self.spark.createDataFrame([(done,)], "value string").coalesce(1)
+             .write.mode("errorifexists").text(f"{self.root}/commits/{done}"))
+        return self._read(done)
