@@ -20,6 +20,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small aggregated table that later steps read several times.
+
+    The table is computed once and written to the session's checkpoint
+    folder, so each later use reads it instead of re-running the scan,
+    deduplication and aggregation behind it.
+    """
+    return df.checkpoint(eager=True)
+
+
 def mean_skip_missing(x) -> Column:
     """Mean of the non-missing values; missing when all are missing."""
     return F.avg(_col(x))
@@ -154,21 +164,23 @@ def histogram(df: DataFrame, by: list[str], value: str, width: float) -> DataFra
     first on both sides), and span the range of all groups together:
     ``origin = width/2 + floor((min - width/2)/width)*width`` and a value
     falls in bin ``max(ceil((x - origin)/width), 1)``. Returns
-    ``(*by, bin, bin_center, n, prop)``. The global range is a scalar
-    subquery, so nothing is collected.
+    ``(*by, bin, bin_center, n, prop)``. Rows are first reduced to counts
+    per distinct value (checkpointed once); the range and the bins come
+    from that small table.
     """
-    vals = df.where(F.col(value).isNotNull())
-    rng = vals.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(*by, value)
+                         .agg(F.count(F.lit(1)).alias("n")))
+    rng = counts.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
     lo, hi = rng.select("lo").scalar(), rng.select("hi").scalar()
     origin = F.lit(width / 2) + F.floor((lo - F.lit(width / 2)) / F.lit(width)) * F.lit(width)
-    binned = vals.withColumn("bin", F.greatest(F.ceil((F.col(value) - origin) / F.lit(width)),
-                                               F.lit(1)))
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
+    binned = counts.withColumn("bin", F.greatest(F.ceil((F.col(value) - origin) / F.lit(width)),
+                                                 F.lit(1)))
+    per_bin = binned.groupBy(*by, "bin").agg(F.sum("n").alias("n"))
     last_bin = F.greatest(F.ceil((hi - origin) / F.lit(width)), F.lit(1))
     totals = counts.groupBy(*by).agg(F.sum("n").alias("total"))
     grid = totals.select(*by, "total", F.explode(F.sequence(F.lit(1).cast("bigint"),
                                                           last_bin.cast("bigint"))).alias("bin"))
-    out = join_on_keys(grid, counts, [*by, "bin"], "left").fillna({"n": 0})
+    out = join_on_keys(grid, per_bin, [*by, "bin"], "left").fillna({"n": 0})
     return out.select(*by, "bin",
                       (origin + (F.col("bin") - F.lit(0.5)) * F.lit(width)).alias("bin_center"),
                       "n", (F.col("n") / F.col("total")).alias("prop"))

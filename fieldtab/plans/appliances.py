@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtab.operators.joins import choice_list, join_on_keys
 from fieldtab.operators.reshape import dummy_suffix, select_by_pattern, stack_surveys, unpivot
-from fieldtab.operators.stats import mean_strict
+from fieldtab.operators.stats import materialize, mean_strict
 from fieldtab.plans.respondents import kept
 from fieldtab.plans.specs import APPLIANCE_SHORT_NAMES, ENTERPRISE, HOUSEHOLD, SurveySpec
 from fieldtab.session import run_path
@@ -91,6 +91,7 @@ def rank_appliances(props: DataFrame) -> DataFrame:
     Medians are missing when any prop is missing or the appliance has no
     row in that zone; they sort last, then ties go by appliance name.
     """
+    props = materialize(props)
     first_zone = props.select(F.min("zone")).scalar()
     med = (props.where(F.col("zone") == first_zone).groupBy("appliance")
            .agg(F.when(F.count("prop") == F.count(F.lit(1)), F.median("prop")).alias("_median")))

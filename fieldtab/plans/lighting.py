@@ -9,7 +9,7 @@ from fieldtab.functions.numeric import format_percent
 from fieldtab.operators.domains import domain_values, spread_domain
 from fieldtab.operators.joins import choice_list, decode_labels, join_on_keys
 from fieldtab.operators.reshape import explode_multiselect
-from fieldtab.operators.stats import group_any_flag
+from fieldtab.operators.stats import materialize
 from fieldtab.plans.respondents import grid_condition, kept
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD, SurveySpec
 from fieldtab.session import run_path
@@ -26,25 +26,49 @@ def mentions(resp: DataFrame, choices: DataFrame, spec: SurveySpec) -> DataFrame
     return decode_labels(tokens, "token", choices, spec.survey, "lightlist", "label")
 
 
-def label_shares(resp: DataFrame, choices: DataFrame, spec: SurveySpec) -> DataFrame:
+def ea_label_stats(resp: DataFrame, choices: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Per zone, EA and lighting label: mentions, selectors, respondents and grid flag.
+
+    Two chained aggregates over the exploded tokens (per respondent, then
+    per EA and label) leave a table bounded by EAs times labels; it is
+    checkpointed once and every share below is derived from it, so the
+    respondents are read once. ``firsts`` counts respondents (each has
+    exactly one first token) and ``flagged`` marks EAs where a respondent
+    reports grid.
+    """
+    tokens = explode_multiselect(
+        resp.select(spec.key, "zone", "eaid", "q301", grid_condition().alias("_grid")),
+        "q301", "token", index="token_index")
+    tokens = decode_labels(tokens, "token", choices, spec.survey, "lightlist", "label")
+    per_resp = tokens.groupBy("zone", "eaid", "label", spec.key).agg(
+        F.count(F.lit(1)).alias("m"), F.max((F.col("token_index") == 1).cast("int")).alias("first"),
+        F.max(F.col("_grid").cast("int")).alias("grid"))
+    return materialize(per_resp.groupBy("zone", "eaid", "label").agg(
+        F.sum("m").alias("mentions"), F.count(F.lit(1)).alias("selectors"),
+        F.sum("first").alias("firsts"), F.max("grid").alias("flagged")))
+
+
+def shares_from_stats(stats: DataFrame) -> DataFrame:
     """Per zone and label seen anywhere: mentions m, selectors s, respondents h, m / (h - s + m).
 
-    Mentions are reduced per (zone, label, respondent), then per (zone,
-    label); the zone x label grid is spread from the labels seen, a set no
-    larger than the choice list plus the missing label.
+    The zone x label grid is spread from the labels seen, a set no larger
+    than the choice list plus the missing label.
     """
-    tokens = mentions(resp, choices, spec)
-    per_resp = tokens.groupBy("zone", "label", spec.key).agg(F.count(F.lit(1)).alias("m"))
-    stats = per_resp.groupBy("zone", "label").agg(F.sum("m").alias("mentions"),
-                                                  F.count(F.lit(1)).alias("selectors"))
-    zones = resp.groupBy("zone").agg(F.count(F.lit(1)).alias("respondents"))
+    per_label = stats.groupBy("zone", "label").agg(F.sum("mentions").alias("mentions"),
+                                                   F.sum("selectors").alias("selectors"))
+    zones = stats.groupBy("zone").agg(F.sum("firsts").alias("respondents"))
     grid = spread_domain(zones, "label", domain_values(stats, "label"))
-    out = join_on_keys(grid, stats, ["zone", "label"], "left").fillna({"mentions": 0, "selectors": 0})
+    out = join_on_keys(grid, per_label, ["zone", "label"], "left").fillna({"mentions": 0, "selectors": 0})
     share = F.col("mentions") / (F.col("respondents") - F.col("selectors") + F.col("mentions"))
     return out.select("zone", "label", "mentions", "selectors", "respondents",
                       share.alias("share"))
 
 
+def label_shares(resp: DataFrame, choices: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Per zone and label seen anywhere: mentions, selectors, respondents and share."""
+    return shares_from_stats(ea_label_stats(resp, choices, spec))
+
+
 def lighting_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept household's lighting answer exploded to one labelled row per token."""
     resp = kept(spark, data_dir, HOUSEHOLD)
@@ -69,16 +93,19 @@ def access_table(resp: DataFrame, choices: DataFrame, spec: SurveySpec) -> DataF
     """Community grid share, then lighting source shares with sources after the seventh lumped.
 
     The community share counts households living in an EA where any
-    household reports grid, over all households of the zone. Lumped shares
+    household reports grid, over all households of the zone. Both parts
+    come from one checkpointed table of per-EA label counts. Lumped shares
     are added, so ``Other`` counts a household once per lumped label.
     """
-    flagged = group_any_flag(resp.select("zone", "eaid", "q301__1", "q302", "q303"),
-                             ["zone", "eaid"], grid_condition(), "com_grid")
-    community = (flagged.groupBy("zone").agg(F.avg("com_grid").alias("share"))
+    stats = ea_label_stats(resp, choices, spec)
+    per_ea = stats.groupBy("zone", "eaid").agg(F.sum("firsts").alias("_n"),
+                                                F.max("flagged").alias("_flag"))
+    community = (per_ea.groupBy("zone")
+                 .agg((F.sum(F.col("_n") * F.col("_flag")) / F.sum("_n")).alias("share"))
                  .select(F.lit("Community-level").alias("section"),
                          F.lit("National grid connection").alias("access"), "zone", "share",
                          F.lit(0).alias("_pos")))
-    shares = label_shares(resp, choices, spec)
+    shares = shares_from_stats(stats)
     listed = F.broadcast(choice_list(choices, spec.survey, "lightlist")
                          .select(F.col("label").alias("_label"), "position")
                          .groupBy("_label").agg(F.min("position").alias("position")))

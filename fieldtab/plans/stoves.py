@@ -54,15 +54,25 @@ def top_two(stoves: DataFrame) -> DataFrame:
 
 
 def rank_counts(typed: DataFrame) -> DataFrame:
-    """Rows per zone, type and stove, with a 'None' row (no zone) for each missing type."""
-    has = typed.groupBy("hhid").agg(F.max((F.col("type") == "Pri").cast("int")).alias("_pri"),
-                                    F.max((F.col("type") == "Sec").cast("int")).alias("_sec"))
-    pads = has.select(F.explode(F.array(
-        F.when(F.col("_pri") == 0, F.lit("Pri")), F.when(F.col("_sec") == 0, F.lit("Sec"))))
-        .alias("type")).where(F.col("type").isNotNull())
-    padded = typed.select("zone", "type", "stove").unionByName(
-        pads.select(F.lit(None).cast("string").alias("zone"), "type",
-                    F.lit("None").alias("stove")))
+    """Rows per zone, type and stove, with a 'None' row (no zone) for each missing type.
+
+    Whether a household has a Pri or a Sec row is a window over its own rows
+    (the partitioning ``top_two`` already made), so the padding rows come
+    from the same pass instead of a second read of the roster.
+    """
+    per_hh = Window.partitionBy("hhid")
+    first = F.row_number().over(per_hh.orderBy("row_index")) == 1
+    has_pri = F.max((F.col("type") == "Pri").cast("int")).over(per_hh) == 1
+    has_sec = F.max((F.col("type") == "Sec").cast("int")).over(per_hh) == 1
+    pad = lambda t: F.struct(F.lit(None).cast("string").alias("zone"), F.lit(t).alias("type"),
+                             F.lit("None").alias("stove"))
+    flags = typed.select("zone", "type", "stove", first.alias("_first"),
+                         has_pri.alias("_has_pri"), has_sec.alias("_has_sec"))
+    rows = F.array(F.struct("zone", "type", "stove"),
+                   F.when(F.col("_first") & ~F.col("_has_pri"), pad("Pri")),
+                   F.when(F.col("_first") & ~F.col("_has_sec"), pad("Sec")))
+    padded = (flags.select(F.explode(rows).alias("_r")).where(F.col("_r").isNotNull())
+              .select("_r.*"))
     return padded.groupBy("zone", "type", "stove").agg(F.count(F.lit(1)).alias("n"))
 
 
