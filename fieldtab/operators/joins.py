@@ -47,9 +47,13 @@ def attach_dimension(df: DataFrame, dim: DataFrame, on: str, columns: list[str],
 
 
 def choice_list(choices: DataFrame, survey: str, list_name: str) -> DataFrame:
-    """One survey's list as ``(name, label, position)``, repeated rows dropped."""
+    """One survey's list as ``(name, label, position)``.
+
+    Codes are unique within a list: loading the lists (``choice_list_load``)
+    fails on a repeated code, so decoding needs no deduplication shuffle.
+    """
     return (choices.where((F.col("survey") == survey) & (F.col("list_name") == list_name))
-            .select("name", "label", "position").dropDuplicates(["name"]))
+            .select("name", "label", "position"))
 
 
 def decode_labels(df: DataFrame, code: Column | str, choices: DataFrame, survey: str,
