@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldtab.functions.numeric import format_percent
 from fieldtab.operators.domains import domain_values, spread_domain
-from fieldtab.operators.joins import choice_list, decode_labels, join_on_keys
+from fieldtab.operators.categories import first_n_choices, levels_from_table, lump_levels
+from fieldtab.operators.joins import decode_labels, join_on_keys
 from fieldtab.operators.reshape import explode_multiselect
 from fieldtab.operators.stats import materialize
 from fieldtab.plans.respondents import grid_condition, kept
@@ -106,17 +107,15 @@ def access_table(resp: DataFrame, choices: DataFrame, spec: SurveySpec) -> DataF
                          F.lit("National grid connection").alias("access"), "zone", "share",
                          F.lit(0).alias("_pos")))
     shares = shares_from_stats(stats)
-    listed = F.broadcast(choice_list(choices, spec.survey, "lightlist")
-                         .select(F.col("label").alias("_label"), "position")
-                         .groupBy("_label").agg(F.min("position").alias("position")))
-    placed = shares.join(listed, shares["label"] == listed["_label"], "left")
-    shown = F.col("position").isNotNull() & (F.col("position") <= LUMP_AFTER)
-    lumped = placed.select(
-        "zone", F.when(shown, F.col("label")).otherwise(F.lit("Other")).alias("access"),
-        F.when(shown, F.col("position")).otherwise(F.lit(LUMP_AFTER + 1)).alias("_pos"), "share")
-    household = (lumped.groupBy("zone", "access", "_pos").agg(F.sum("share").alias("share"))
+    shown = first_n_choices(choices, spec.survey, "lightlist", LUMP_AFTER)
+    lumped = lump_levels(shares, "label", shown.select("label"))
+    ordered = levels_from_table(lumped, "label", choices, spec.survey, "lightlist", "_pos")
+    household = (ordered.groupBy("zone", F.col("label").alias("access"))
+                 .agg(F.sum("share").alias("share"),
+                      F.coalesce(F.min("_pos"), F.lit(LUMP_AFTER + 1)).alias("_pos"))
                  .select(F.lit("Household-level").alias("section"), "access", "zone", "share",
-                         "_pos"))
+                         F.when(F.col("access") == "Other", F.lit(LUMP_AFTER + 1))
+                         .otherwise(F.col("_pos")).alias("_pos")))
     rows = community.unionByName(household)
     order = F.dense_rank().over(Window.orderBy("_pos")).cast("int")
     return rows.select("section", "access", "zone", format_percent("share", 0).alias("share"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldtab.functions.choice import case_recode, residual_choice
 from fieldtab.functions.numeric import format_percent
 from fieldtab.functions.text import code_text, sort_codes
-from fieldtab.operators.joins import choice_list, decode_labels
+from fieldtab.operators.joins import choice_list, decode_int_codes, decode_labels
 from fieldtab.operators.reshape import pivot_fill, unpivot
 from fieldtab.plans.respondents import kept
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD, SurveySpec
@@ -21,8 +21,8 @@ RANKS = ["pri", "sec", "ter"]
 
 def source_labels(df: DataFrame, choices: DataFrame, spec: SurveySpec) -> DataFrame:
     """Decode primary (q302) and secondary (q303) sources with the survey's eleclist."""
-    df = decode_labels(df, code_text("q302"), choices, spec.survey, "eleclist", "pri_label")
-    return decode_labels(df, code_text("q303"), choices, spec.survey, "eleclist", "sec_label")
+    return decode_int_codes(df, {"q302": "pri_label", "q303": "sec_label"}, choices, spec.survey,
+                            "eleclist")
 
 
 def tertiary_codes(df: DataFrame, choices: DataFrame, spec: SurveySpec) -> DataFrame:

@@ -13,7 +13,7 @@ from fieldtab.operators.reshape import dummy_suffix, select_by_pattern, unpivot
 from fieldtab.plans.respondents import kept
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD, SPECS
 from fieldtab.session import run_path
-from fieldtab.sources.readers import read_export
+from fieldtab.sources.readers import metadata_scan, read_export, table_path
 from fieldtab.sources.sinks import write_table
 
 
@@ -41,8 +41,8 @@ def list_summary(choices: DataFrame, codebooks: DataFrame) -> DataFrame:
 
 def choice_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load choice lists and codebooks as checked dimension tables; summarise each list."""
-    choices = read_export(spark, data_dir, "choice_lists")
-    codebooks = read_export(spark, data_dir, "codebooks")
+    choices = metadata_scan(spark, table_path(data_dir, "choice_lists"), "choice_lists")
+    codebooks = metadata_scan(spark, table_path(data_dir, "codebooks"), "codebooks")
     summary = write_table(list_summary(choices, codebooks), run_path(spark, "metadata", "lists"))
     write_table(choices, run_path(spark, "metadata", "choice_lists"))
     write_table(codebooks, run_path(spark, "metadata", "codebooks"))

@@ -18,14 +18,23 @@ def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+# Timestamps in CSV exports: ISO 8601, microseconds, no zone.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
+             multiline: bool = False) -> DataFrame:
     """Read a CSV export with a header, ``NA`` as the missing marker and quoted fields.
 
-    Only a whole field ``NA`` is missing; ids such as ``NA_177`` stay text. With
-    no schema the types are inferred, which costs a pass over the file, so
-    production jobs should pass one of ``fieldtab.sources.schemas``.
+    Only a whole field ``NA`` is missing; ids such as ``NA_177`` stay text.
+    Leading and trailing spaces are kept (typed ids may carry them). With no
+    schema the types are inferred, which costs a pass over the file, so
+    production jobs pass one of ``fieldtab.sources.schemas``. ``multiline``
+    allows quoted fields with line breaks, at the cost of splitting files.
     """
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("escape", '"')
+    reader = (spark.read.option("header", True).option("nullValue", "NA").option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).option("multiLine", multiline))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)

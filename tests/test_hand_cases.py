@@ -133,3 +133,18 @@ def test_exact_median_on_a_hot_group(spark):
     mine = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
     ref = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
     assert mine == pytest.approx(ref)
+
+
+def test_string_helpers(spark):
+    from fieldtab.functions.text import (extract_pattern, join_strings, remove_tokens,
+                                         replace_first, sort_codes)
+    df = spark.createDataFrame([("1 11 3 10", "q402__12", "LPG stove stove"), (None, "q404__0", None)],
+                               "s string, c string, st string")
+    rows = df.select(
+        remove_tokens("s", r"\b1\b").alias("removed"),
+        join_strings(["s", "c"], "|").alias("joined"),
+        extract_pattern("c", "[0-9]+$").alias("code"),
+        replace_first("st", " stove", "").alias("first"),
+        sort_codes("s").alias("codes")).collect()
+    assert tuple(rows[0]) == (" 11 3 10", "1 11 3 10|q402__12", "12", "LPG stove", [1, 3, 10, 11])
+    assert tuple(rows[1]) == (None, "NA|q404__0", "0", None, [])
