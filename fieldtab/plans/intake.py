@@ -23,16 +23,15 @@ SUBMISSION_COLUMNS = [UUID, SUBMITTED, "interview_start", "interview_end"]
 def submission_status(raw: DataFrame, key: str) -> DataFrame:
     """One row per submission with ``copies``, ``is_kept`` and ``status``.
 
-    One shuffle by respondent key serves all three windows: the copies of a
-    submission share its key, and a hash partitioning on the key also
-    clusters (key, uuid).
+    Copies are merged by a partial aggregate on the uuid, so even a
+    submission exported a great many times is reduced map-side; the
+    kept/superseded window then runs over one row per submission, per
+    respondent.
     """
-    per_sub = Window.partitionBy(key, UUID)
+    subs = raw.groupBy(UUID).agg(*[F.first(c).alias(c) for c in raw.columns if c != UUID],
+                                 F.count(F.lit(1)).alias("copies"))
     newest = Window.partitionBy(key).orderBy(F.col(SUBMITTED).desc(), F.col(UUID).desc())
-    marked = (raw.withColumn("copies", F.count(F.lit(1)).over(per_sub))
-              .withColumn("_copy", F.row_number().over(per_sub.orderBy(F.lit(1))))
-              .withColumn("is_kept", F.dense_rank().over(newest) == 1))
-    return (marked.where(F.col("_copy") == 1).drop("_copy")
+    return (subs.withColumn("is_kept", F.row_number().over(newest) == 1)
             .withColumn("status", F.when(F.col("is_kept"), "kept").otherwise("superseded")))
 
 
