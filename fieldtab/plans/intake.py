@@ -20,18 +20,27 @@ from fieldtab.sources.sinks import VersionedTable, write_table
 SUBMISSION_COLUMNS = [UUID, SUBMITTED, "interview_start", "interview_end"]
 
 
+def kept_uuid(subs: DataFrame, key: str) -> DataFrame:
+    """Per key, the uuid of its kept submission: greatest (submitted_at, uuid).
+
+    A max aggregate combines map-side, so even a key that many submissions
+    share (a default id typed by hand) is reduced before the shuffle.
+    """
+    return subs.groupBy(key).agg(F.max(F.struct(SUBMITTED, UUID))[UUID].alias("_kept_uuid"))
+
+
 def submission_status(raw: DataFrame, key: str) -> DataFrame:
     """One row per submission with ``copies``, ``is_kept`` and ``status``.
 
-    Copies are merged by a partial aggregate on the uuid, so even a
-    submission exported a great many times is reduced map-side; the
-    kept/superseded window then runs over one row per submission, per
-    respondent.
+    Copies are merged by a partial aggregate on the uuid; the kept uuid of
+    each respondent is another partial aggregate, joined back by key (a
+    one-row-per-key side, so a hot key is split by the adaptive skew join
+    rather than windowed in one task).
     """
     subs = raw.groupBy(UUID).agg(*[F.first(c).alias(c) for c in raw.columns if c != UUID],
                                  F.count(F.lit(1)).alias("copies"))
-    newest = Window.partitionBy(key).orderBy(F.col(SUBMITTED).desc(), F.col(UUID).desc())
-    return (subs.withColumn("is_kept", F.row_number().over(newest) == 1)
+    out = join_on_keys(subs, kept_uuid(subs, key), [key], "left")
+    return (out.withColumn("is_kept", F.col(UUID) == F.col("_kept_uuid")).drop("_kept_uuid")
             .withColumn("status", F.when(F.col("is_kept"), "kept").otherwise("superseded")))
 
 
@@ -66,9 +75,9 @@ def enterprise_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def parent_status(households: DataFrame) -> DataFrame:
     """One row per household submission uuid with whether it is its household's kept one."""
     subs = households.select("hhid", UUID, SUBMITTED).dropDuplicates([UUID])
-    newest = Window.partitionBy("hhid").orderBy(F.col(SUBMITTED).desc(), F.col(UUID).desc())
-    return subs.select(F.col(UUID).alias("parent_uuid"),
-                       (F.row_number().over(newest) == 1).alias("_parent_kept"))
+    out = join_on_keys(subs, kept_uuid(subs, "hhid"), ["hhid"], "left")
+    return out.select(F.col(UUID).alias("parent_uuid"),
+                      (F.col(UUID) == F.col("_kept_uuid")).alias("_parent_kept"))
 
 
 def roster_status(roster: DataFrame, households: DataFrame) -> DataFrame:

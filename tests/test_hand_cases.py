@@ -148,3 +148,25 @@ def test_string_helpers(spark):
         sort_codes("s").alias("codes")).collect()
     assert tuple(rows[0]) == (" 11 3 10", "1 11 3 10|q402__12", "12", "LPG stove", [1, 3, 10, 11])
     assert tuple(rows[1]) == (None, "NA|q404__0", "0", None, [])
+
+
+def test_kept_submission_on_a_hot_key(spark):
+    import datetime as dt
+
+    from fieldtab.plans.intake import roster_status, submission_status
+    t0 = dt.datetime(2026, 3, 1, 8, 0)
+    # Made-up submissions: id 0 is a default typed for 300 submissions, two of them
+    # sharing the latest time; id 7 has a byte-for-byte copy.
+    rows = [(0, f"u{i:03d}", t0 + dt.timedelta(minutes=i % 150)) for i in range(300)]
+    rows += [(7, "x1", t0), (7, "x1", t0), (7, "x2", t0 - dt.timedelta(days=1))]
+    raw = spark.createDataFrame(rows, "hhid bigint, submission_uuid string, submitted_at timestamp_ntz")
+    got = {r["submission_uuid"]: r for r in submission_status(raw.repartition(5), "hhid").collect()}
+    assert len(got) == 302
+    assert sorted(u for u, r in got.items() if r["is_kept"]) == ["u299", "x1"]
+    assert got["x1"]["copies"] == 2 and got["x2"]["status"] == "superseded"
+    roster = spark.createDataFrame([("u299", 1), ("u000", 1), ("nobody", 1), ("x1", 1), ("x1", 1)],
+                                   "parent_uuid string, row_index int")
+    status = {r["parent_uuid"]: (r["status"], r["copies"])
+              for r in roster_status(roster, raw).collect()}
+    assert status == {"u299": ("kept", 1), "u000": ("superseded", 1), "nobody": ("orphan", 1),
+                      "x1": ("kept", 2)}
