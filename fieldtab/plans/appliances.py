@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldtab.functions.text import extract_pattern
 from fieldtab.operators.joins import choice_list, join_on_keys
 from fieldtab.operators.reshape import dummy_suffix, select_by_pattern, stack_surveys, unpivot
 from fieldtab.operators.stats import materialize, mean_strict
@@ -15,6 +16,10 @@ from fieldtab.sources.readers import read_export
 from fieldtab.sources.sinks import write_chart_data
 
 
+# The code in a dummy column's name: all text after the double underscore.
+DUMMY_CODE = r"(?<=__).+$"
+
+
 def dummy_columns(df: DataFrame, spec: SurveySpec) -> list[tuple[str, str, str, str]]:
     """(column, block, list name, code) of every appliance dummy, found by name pattern."""
     found = []
@@ -36,10 +41,9 @@ def block_labels(choices: DataFrame, spec: SurveySpec) -> DataFrame:
     return F.broadcast(out)
 
 
-def _column_meta(cols) -> tuple[F.Column, F.Column]:
-    block = F.create_map(*[F.lit(x) for c, b, _, _ in cols for x in (c, b)])
-    code = F.create_map(*[F.lit(x) for c, _, _, k in cols for x in (c, k)])
-    return block, code
+def block_of(cols) -> F.Column:
+    """Map from a dummy column's name to its block."""
+    return F.create_map(*[F.lit(x) for c, b, _, _ in cols for x in (c, b)])
 
 
 def answers_table(resp: DataFrame, choices: DataFrame, spec: SurveySpec) -> DataFrame:
@@ -47,9 +51,9 @@ def answers_table(resp: DataFrame, choices: DataFrame, spec: SurveySpec) -> Data
     cols = dummy_columns(resp, spec)
     long = unpivot(resp.select(spec.key, "zone", *[c for c, *_ in cols]), [spec.key, "zone"],
                    [c for c, *_ in cols], "_column", "value")
-    block, code = _column_meta(cols)
-    long = long.select(spec.key, "zone", block[F.col("_column")].alias("block"),
-                       code[F.col("_column")].alias("code"), F.col("value").cast("int"))
+    long = long.select(spec.key, "zone", block_of(cols)[F.col("_column")].alias("block"),
+                       extract_pattern("_column", DUMMY_CODE).alias("code"),
+                       F.col("value").cast("int"))
     out = join_on_keys(long, block_labels(choices, spec), ["block", "code"], "left")
     return out.select(spec.key, "zone", "block", "code", "appliance", "value")
 
@@ -76,9 +80,8 @@ def ownership_table(resp: DataFrame, choices: DataFrame, spec: SurveySpec) -> Da
     cols = [c for c in dummy_columns(resp, spec) if c[3] not in excluded[c[1]]]
     means = resp.groupBy("zone").agg(*[mean_strict(c).alias(c) for c, *_ in cols])
     long = unpivot(means, ["zone"], [c for c, *_ in cols], "_column", "prop")
-    block, code = _column_meta(cols)
-    long = long.select("zone", block[F.col("_column")].alias("block"),
-                       code[F.col("_column")].alias("code"), "prop")
+    long = long.select("zone", block_of(cols)[F.col("_column")].alias("block"),
+                       extract_pattern("_column", DUMMY_CODE).alias("code"), "prop")
     out = join_on_keys(long, block_labels(choices, spec), ["block", "code"], "left")
     short = F.create_map(*[F.lit(x) for pair in APPLIANCE_SHORT_NAMES.items() for x in pair])
     name = F.coalesce(F.try_element_at(short, F.col("appliance")), F.col("appliance"))

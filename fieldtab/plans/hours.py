@@ -51,6 +51,28 @@ def supply_hours_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_chart_data(table, run_path(spark, "supply_hours_ecdf"), "zone")
 
 
+def distribution_layers(values: DataFrame) -> DataFrame:
+    """Histogram and ECDF of ``hours`` per zone and survey as one long chart table.
+
+    ``layer`` is ``histogram`` (x is the bin centre, prop the bin's share) or
+    ``ecdf`` (x is a distinct value, prop the share at or below it). Both
+    layers come from counts per distinct value, so the rows are reduced
+    before anything is ordered.
+    """
+    hist = histogram(values, ["zone", "survey"], "hours", BIN_WIDTH).select(
+        "zone", "survey", F.lit("histogram").alias("layer"), F.col("bin_center").alias("x"), "prop")
+    cum = ecdf(values, ["zone", "survey"], "hours").select(
+        "zone", "survey", F.lit("ecdf").alias("layer"), F.col("hours").alias("x"), "prop")
+    return hist.unionByName(cum)
+
+
+def supply_hours_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram and ECDF of daily grid hours per zone and survey, in one chart table."""
+    values = stacked_respondents(spark, data_dir).where(finite("hours"))
+    return write_chart_data(distribution_layers(values),
+                            run_path(spark, "supply_hours_distribution"), "zone")
+
+
 def percentiles_table(values: DataFrame, by: list[str], value: str, probs: list[float],
                       name: str = "p", accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate percentiles per group from a mergeable sketch (one row per group and p).

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtab.functions.text import code_text, split_tokens
+from fieldtab.functions.text import code_text, join_strings, remove_tokens, split_tokens
 from fieldtab.operators.joins import join_on_keys
 from fieldtab.operators.reshape import dummy_suffix, select_by_pattern, unpivot
 from fieldtab.plans.respondents import kept
@@ -134,7 +134,7 @@ def unmatched_ea_table(hh: DataFrame, ent: DataFrame, frame: DataFrame) -> DataF
                                      F.sum("e").cast("long").alias("enterprises"))
     frame_ids = frame.select("eaid").distinct()
     unmatched = counts.join(frame_ids, "eaid", "left_anti")
-    cleaned = F.upper(F.regexp_replace(F.col("eaid"), r"^\s+|\s+$", ""))
+    cleaned = F.upper(remove_tokens("eaid", r"^\s+|\s+$"))
     suggestions = frame_ids.select(F.col("eaid").alias("_cleaned"), F.col("eaid").alias("suggested"))
     out = unmatched.withColumn("_cleaned", cleaned)
     out = out.join(suggestions, "_cleaned", "left")
@@ -198,7 +198,8 @@ def quality_split(hh: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     counts = flagged.agg(*[F.count(F.when(rules[r], 1)).alias(r) for r in names])
     per_rule = unpivot(counts, [], names, "rule", "broken")
     clean = flagged.where(F.size("broken_rules") == 0).drop("broken_rules")
-    quarantine = flagged.where(F.size("broken_rules") > 0)
+    quarantine = (flagged.where(F.size("broken_rules") > 0)
+                  .withColumn("rule_list", join_strings("broken_rules", ", ")))
     return per_rule, clean, quarantine
 
 
