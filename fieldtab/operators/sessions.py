@@ -1,0 +1,64 @@
+"""Gap-based sessions over timed events, without putting one key's events in one task.
+
+A key's events (say, one enumerator's interviews) form sessions: in start
+order, an event opens a new session when it starts more than ``gap`` after
+the latest end seen so far. A plain window per key would hold all events of
+a key in one task, and one key may hold a large share of all events.
+Instead the events are range-partitioned on (key, start), so a large key
+spans several consecutive ranges. Each range learns the latest end of the
+key's earlier ranges from a small table (one row per key and range), numbers
+its own sessions, and emits one fragment per local session; fragments are
+renumbered with per-range offsets (again a small table) and merged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fieldtab.operators.joins import join_on_keys
+
+
+def gap_sessions(df: DataFrame, key: str, start: str, end: str, gap: str, tiebreak: str,
+                 sums: dict[str, Column] | None = None, partitions: int | None = None
+                 ) -> DataFrame:
+    """Sessions per ``key``: ``session`` (from 1), first start, greatest end, events, sums.
+
+    ``gap`` is a SQL interval (``"INTERVAL 2 HOURS"``); ``tiebreak`` orders
+    events with equal starts; ``sums`` are per-event measures added up per
+    session. Returns ``(key, session, session_start, session_end, events,
+    *sums)``. Runs one eager job that checkpoints the range-partitioned events
+    to the session's checkpoint folder: the ranges come from a sample, and the
+    checkpoint fixes each event's range for every later use and recomputation.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sums = sums or {}
+    rows = df.select(key, start, end, tiebreak, *[c.alias(n) for n, c in sums.items()])
+    ranged = (rows.repartitionByRange(parts, key, start, tiebreak)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy(key, "_part").agg(F.max(end).alias("_part_end"))
+    carry = ends.select(key, "_part", F.max("_part_end").over(earlier).alias("_carry"))
+
+    order = Window.partitionBy(key, "_part").orderBy(start, tiebreak)
+    seen = F.greatest(F.col("_carry"),
+                      F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = (seen.isNull() | (F.col(start) > seen + F.expr(gap))).cast("int")
+    local = (join_on_keys(ranged, carry, [key, "_part"], "inner")
+             .withColumn("_opens", opens)
+             .withColumn("_local", F.sum("_opens").over(
+                 order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    fragments = local.groupBy(key, "_part", "_local").agg(
+        F.min(start).alias("_start"), F.max(end).alias("_end"),
+        F.count(F.lit(1)).alias("_events"), *[F.sum(n).alias(n) for n in sums])
+
+    opened = fragments.groupBy(key, "_part").agg(F.max("_local").alias("_opened"))
+    offsets = opened.select(key, "_part",
+                            F.coalesce(F.sum("_opened").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = join_on_keys(fragments, offsets, [key, "_part"], "inner").withColumn(
+        "session", (F.col("_offset") + F.col("_local")).cast("long"))
+    return numbered.groupBy(key, "session").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_events").alias("events"), *[F.sum(n).alias(n) for n in sums])

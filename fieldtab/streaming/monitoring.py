@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtab.operators.dedup import SUBMITTED, UUID
 from fieldtab.operators.joins import join_on_keys
+from fieldtab.operators.sessions import gap_sessions
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD
 from fieldtab.session import run_path
 from fieldtab.sources.sinks import VersionedTable
@@ -98,28 +99,23 @@ def start_interview_log(spark: SparkSession, sources: dict[str, str], table_root
             .trigger(availableNow=True).start())
 
 
-def sessions_table(interviews: DataFrame) -> DataFrame:
+def sessions_table(interviews: DataFrame, partitions: int | None = None) -> DataFrame:
     """Work sessions per enumerator from interview times.
 
-    In start order, an interview opens a new session when it starts more
-    than two hours after the latest end seen so far; since earlier sessions
-    ended before the current one began, the running maximum over all
-    earlier interviews equals the current session's. The window is per
-    enumerator: one person's interviews.
+    In start order (ties by uuid), an interview opens a new session when it
+    starts more than two hours after the latest end seen so far; since
+    earlier sessions ended before the current one began, the running
+    maximum over all earlier interviews equals the current session's. The
+    sessions come from ``gap_sessions``, so an enumerator with a large share
+    of all interviews is spread over several tasks.
     """
-    order = Window.partitionBy("enumerator").orderBy("interview_start", UUID)
-    latest_end = F.max("interview_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = latest_end.isNull() | (F.col("interview_start") > latest_end + F.expr(SESSION_GAP))
-    numbered = (interviews.withColumn("_opens", opens.cast("int"))
-                .withColumn("_session", F.sum("_opens").over(
-                    order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    return numbered.groupBy("enumerator", "_session").agg(
-        F.min("interview_start").alias("session_start"),
-        F.max("interview_end").alias("session_end"),
-        F.count(F.lit(1)).alias("interviews"),
-        F.count(F.when(F.col("survey") == HOUSEHOLD.title, 1)).alias("households"),
-        F.count(F.when(F.col("survey") == ENTERPRISE.title, 1)).alias("enterprises"),
-    ).drop("_session")
+    sessions = gap_sessions(
+        interviews, "enumerator", "interview_start", "interview_end", SESSION_GAP, UUID,
+        sums={"households": (F.col("survey") == HOUSEHOLD.title).cast("long"),
+              "enterprises": (F.col("survey") == ENTERPRISE.title).cast("long")},
+        partitions=partitions)
+    return sessions.select("enumerator", "session_start", "session_end",
+                           F.col("events").alias("interviews"), "households", "enterprises")
 
 
 def enumerator_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,51 @@ def test_kept_submission_on_a_hot_key(spark):
               for r in roster_status(roster, raw).collect()}
     assert status == {"u299": ("kept", 1), "u000": ("superseded", 1), "nobody": ("orphan", 1),
                       "x1": ("kept", 2)}
+
+
+def _sessions_by_brute_force(rows, gap):
+    out = {}
+    by_key = {}
+    for key, start, end, uuid, survey in rows:
+        by_key.setdefault(key, []).append((start, uuid, end, survey))
+    for key, events in by_key.items():
+        latest = None
+        for start, uuid, end, survey in sorted(events):
+            if latest is None or start > latest + gap:
+                current = [start, end, 0, 0]
+                out.setdefault(key, []).append(current)
+                latest = end
+            current[1] = max(current[1], end)
+            current[2] += 1
+            current[3] += survey == "Household"
+            latest = max(latest, end)
+    return {(k, s[0]): (s[1], s[2], s[3]) for k, ss in out.items() for s in ss}
+
+
+def test_sessions_of_a_hot_enumerator_span_many_ranges(spark):
+    import datetime as dt
+    import random
+
+    from fieldtab.streaming.monitoring import sessions_table
+    rng = random.Random(5)
+    t0 = dt.datetime(2026, 2, 2, 7, 0)
+    rows, uuid = [], 0
+    # Made-up interviews: "hot" does 70% of them; gaps near the two-hour limit are common.
+    for key, n in (("hot", 700), ("b", 150), ("c ", 150)):
+        t = t0
+        for _ in range(n):
+            t += dt.timedelta(minutes=rng.choice([0, 30, 45, 100, 120, 121, 200, 600]))
+            length = dt.timedelta(minutes=rng.choice([-5, 20, 40, 90, 400]))
+            uuid += 1
+            rows.append((key, t, t + length, f"u{uuid:05d}", rng.choice(["Household", "Enterprise"])))
+    # The next start lands exactly two hours after the latest end: same session.
+    rows += [("edge", t0, t0 + dt.timedelta(hours=1), "e1", "Household"),
+             ("edge", t0 + dt.timedelta(hours=3), t0 + dt.timedelta(hours=4), "e2", "Household")]
+    df = spark.createDataFrame(rows, "enumerator string, interview_start timestamp_ntz, "
+                                     "interview_end timestamp_ntz, submission_uuid string, survey string")
+    got = {(r["enumerator"], r["session_start"]): (r["session_end"], r["interviews"], r["households"])
+           for r in sessions_table(df, partitions=16).collect()}
+    expected = _sessions_by_brute_force(rows, dt.timedelta(hours=2))
+    assert got == expected
+    assert got[("edge", t0)][1] == 2
+    assert len({k for k in expected if k[0] == "hot"}) > 16
