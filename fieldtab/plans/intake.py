@@ -6,11 +6,12 @@ so a submission is identified by its uuid and its copies are counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtab.operators.dedup import SUBMITTED, UUID, latest_per_key
 from fieldtab.operators.joins import join_on_keys
+from fieldtab.operators.sequences import versions_in_order
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD, SurveySpec
 from fieldtab.session import run_path
 from fieldtab.sources.readers import read_export
@@ -139,10 +140,10 @@ def merge_history(history: DataFrame | None, batch: DataFrame, key: str) -> Data
     subs = batch.select(key, UUID, F.col(SUBMITTED).alias("valid_from")).dropDuplicates([UUID])
     if history is not None:
         subs = history.select(key, UUID, "valid_from").unionByName(subs).dropDuplicates([UUID])
-    order = Window.partitionBy(key).orderBy("valid_from", UUID)
-    nxt = F.lead("valid_from").over(order)
-    return subs.select(key, UUID, F.row_number().over(order).cast("int").alias("version"),
-                       "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("current"))
+    numbered = versions_in_order(subs, key, "valid_from", UUID)
+    return numbered.select(key, UUID, "version", "valid_from",
+                           F.col("next_value").alias("valid_to"),
+                           F.col("next_value").isNull().alias("current"))
 
 
 def household_history(spark: SparkSession, data_dir: str) -> DataFrame:

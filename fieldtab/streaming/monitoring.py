@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtab.operators.dedup import SUBMITTED, UUID
 from fieldtab.operators.joins import join_on_keys
-from fieldtab.operators.sessions import gap_sessions
+from fieldtab.operators.sequences import gap_sessions
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD
 from fieldtab.session import run_path
 from fieldtab.sources.sinks import VersionedTable

@@ -218,3 +218,25 @@ def test_sessions_of_a_hot_enumerator_span_many_ranges(spark):
     assert got == expected
     assert got[("edge", t0)][1] == 2
     assert len({k for k in expected if k[0] == "hot"}) > 16
+
+
+def test_versions_of_a_hot_id_span_many_ranges(spark):
+    import datetime as dt
+    import random
+
+    from fieldtab.operators.sequences import versions_in_order
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 2, 2, 7, 0)
+    # Made-up submissions: id 0 holds 600 of them, with repeated times; others hold one to three.
+    rows = [(0, f"h{i:04d}", t0 + dt.timedelta(hours=rng.randrange(200))) for i in range(600)]
+    rows += [(k, f"o{k}-{j}", t0 + dt.timedelta(days=j)) for k in range(1, 80) for j in range(k % 3 + 1)]
+    df = spark.createDataFrame(rows, "hhid bigint, submission_uuid string, valid_from timestamp_ntz")
+    got = {r["submission_uuid"]: (r["version"], r["next_value"])
+           for r in versions_in_order(df, "hhid", "valid_from", "submission_uuid",
+                                      partitions=12).collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r[2], r[1]) for r in rows if r[0] == key)
+        for i, (when, uuid) in enumerate(ordered):
+            expected[uuid] = (i + 1, ordered[i + 1][0] if i + 1 < len(ordered) else None)
+    assert got == expected
