@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def domain_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a coded column (missing included), fetched to the driver.
+    """Distinct values of a coded column (missing included), fetched to the Spark driver.
 
     Only for columns whose values come from a fixed-size choice list (plus
     missing), so the result is bounded by the list, never by the data.
