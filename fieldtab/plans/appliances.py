@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtab.functions.text import extract_pattern
-from fieldtab.operators.joins import choice_list, join_on_keys
+from fieldtab.operators.joins import attach_parent, choice_list, join_on_keys
 from fieldtab.operators.reshape import dummy_suffix, select_by_pattern, stack_surveys, unpivot
 from fieldtab.operators.stats import materialize, mean_strict
 from fieldtab.plans.respondents import kept
@@ -164,3 +164,35 @@ def appliance_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily appliance electricity use per household from the roster, summarised per zone."""
     return daily_energy_table(kept(spark, data_dir, HOUSEHOLD),
                               read_export(spark, data_dir, "hh_appliances"))
+
+
+def energy_by_type_table(hh: DataFrame, roster: DataFrame, choices: DataFrame) -> DataFrame:
+    """Per zone and appliance code: owning households, units, total and mean daily kWh.
+
+    Roster rows of kept submissions count once per (parent_uuid, row_index);
+    a row with 0 units is listed but not owned. A row's energy is units x
+    hours x watts / 1000, missing when any factor is. Rows are summed per
+    household and code first (a partial aggregate), so ``kwh_mean`` is the
+    mean over owning households with known energy; labels are attached to
+    the small per-zone result.
+    """
+    rows = roster.dropDuplicates(["parent_uuid", "row_index"]).drop("hhid")
+    rows = attach_parent(rows, hh, "parent_uuid", "submission_uuid", ["hhid", "zone"])
+    rows = rows.where(F.coalesce(F.col("q405_1") != 0, F.lit(True)))
+    kwh = F.col("q405_1") * F.col("q405_2") * F.col("q405_3") / 1000
+    per_hh = rows.groupBy("zone", F.col("q405").cast("string").alias("code"), "hhid").agg(
+        F.sum("q405_1").alias("_units"), F.sum(kwh).alias("_kwh"))
+    per_type = per_hh.groupBy("zone", "code").agg(
+        F.count(F.lit(1)).alias("households"), F.sum("_units").cast("long").alias("units"),
+        F.sum("_kwh").alias("kwh_total"), F.avg("_kwh").alias("kwh_mean"))
+    labels = F.broadcast(choice_list(choices, "household", "genapplist")
+                         .select(F.col("name").alias("code"), F.col("label").alias("appliance")))
+    out = join_on_keys(per_type, labels, ["code"], "left")
+    return out.select("zone", "code", "appliance", "households", "units", "kwh_total", "kwh_mean")
+
+
+def appliance_energy_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily appliance electricity use per appliance type and zone, from the roster."""
+    return energy_by_type_table(kept(spark, data_dir, HOUSEHOLD),
+                                read_export(spark, data_dir, "hh_appliances"),
+                                read_export(spark, data_dir, "choice_lists"))
