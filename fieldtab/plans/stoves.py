@@ -127,3 +127,51 @@ def stove_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     out = raw.withColumn("cleaned", cleaned)
     display, rank = relabel_levels("cleaned", STOVE_DISPLAY)
     return out.select("q502", "cleaned", display.alias("display"), rank.alias("display_rank"))
+
+
+def primary_stove_per_submission(roster: DataFrame) -> DataFrame:
+    """Per parent submission: the owned stove with the most known minutes (ties: lowest row).
+
+    One ``max`` over a (minutes, -row_index, stove) struct per uuid: a
+    partial aggregate, with no window over roster rows. The stove is shown
+    as in the report (kerosene stoves merged, ' stove' dropped).
+    """
+    rows = (roster.dropDuplicates(["parent_uuid", "row_index"])
+            .where((F.col("q502_1") > 0) & F.col("q502_2").isNotNull()))
+    shown = replace_first(stove_name("q502"), " stove", "")
+    best = F.max(F.struct(F.col("q502_2"), (-F.col("row_index")).alias("_row"), shown.alias("stove")))
+    return rows.groupBy("parent_uuid").agg(best["stove"].alias("stove"))
+
+
+def transitions_table(households: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per zone: households by primary stove in their first and their kept submission.
+
+    Only households with two or more submissions and a primary stove in
+    both count. ``share`` is over those households of the zone (the zone of
+    the kept submission).
+    """
+    subs = households.select("hhid", "submission_uuid", "submitted_at", "zone").dropDuplicates(
+        ["submission_uuid"])
+    order = F.struct("submitted_at", "submission_uuid")
+    per_hh = (subs.groupBy("hhid")
+              .agg(F.count(F.lit(1)).alias("_subs"),
+                   F.min(order)["submission_uuid"].alias("_first"),
+                   F.max(F.struct("submitted_at", "submission_uuid", "zone")).alias("_kept"))
+              .where(F.col("_subs") >= 2)
+              .select("hhid", "_first", F.col("_kept.submission_uuid").alias("_last"),
+                      F.col("_kept.zone").alias("zone")))
+    primary = primary_stove_per_submission(roster)
+    before = primary.select(F.col("parent_uuid").alias("_first"), F.col("stove").alias("from_stove"))
+    after = primary.select(F.col("parent_uuid").alias("_last"), F.col("stove").alias("to_stove"))
+    pairs = per_hh.join(before, "_first").join(after, "_last")
+    counts = pairs.groupBy("zone", "from_stove", "to_stove").agg(
+        F.count(F.lit(1)).alias("households"))
+    # One row per zone and stove pair: a small table.
+    share = F.col("households") / F.sum("households").over(Window.partitionBy("zone"))
+    return counts.select("zone", "from_stove", "to_stove", "households", share.alias("share"))
+
+
+def stove_fuel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary stove in the first and the kept submission of resubmitted households, per zone."""
+    return transitions_table(read_export(spark, data_dir, "households"),
+                             read_export(spark, data_dir, "hh_stoves"))
