@@ -61,3 +61,23 @@ def test_supply_ranks_prune_columns_and_broadcast_lists(spark, sf001, capsys):
 def test_kept_rows_limit_before_the_shuffle(spark, sf001, capsys):
     plan = plan_of(respondents.kept(spark, sf001, HOUSEHOLD).select("hhid", "zone"), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_model_features_and_transitions_stay_in_the_jvm(spark, sf001, capsys):
+    from fieldtab.plans import models
+    kh, _, _, frame, roster = _tables(spark, sf001)
+    grid = models.grid_access_features(kh, frame)
+    energy, _ = models.energy_use_features(kh, roster, read_export(spark, sf001, "hh_appliances"))
+    moves = stoves.transitions_table(read_export(spark, sf001, "households"), roster)
+    for df in (grid, energy, moves):
+        plan = plan_of(df, capsys)
+        assert not any(node in plan for node in PYTHON_NODES), plan
+    # The grid features read only the columns they use.
+    schemas = re.findall(r"ReadSchema: struct<([^>\n]*)", plan_of(grid, capsys))
+    assert all("q402__1" not in s and "q604_1" not in s for s in schemas), schemas
+
+
+def test_kept_status_aggregates_before_the_shuffle(spark, sf001, capsys):
+    from fieldtab.plans.intake import submission_status
+    plan = plan_of(submission_status(read_export(spark, sf001, "households"), "hhid"), capsys)
+    assert "partial_max" in plan and "Window" not in plan, plan
