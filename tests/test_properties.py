@@ -6,7 +6,6 @@ import unicodedata
 
 import duckdb
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from fieldtab.plans import fieldwork, hours, intake
