@@ -50,3 +50,13 @@ def submission_copies(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     others = [c for c in columns if c != UUID]
     return df.groupBy(UUID).agg(*[F.first(c).alias(c) for c in others],
                                 F.count(F.lit(1)).alias("copies"))
+
+
+def distinct_children(rows: DataFrame, parent_key: str, child_keys: list[str]) -> DataFrame:
+    """Child rows (a roster) once per (parent key, child keys), hash-partitioned by the parent.
+
+    Rows equal in these keys are copies. Partitioning on the parent key
+    alone serves both the deduplication and a following join or grouping
+    on the parent key, so the rows are shuffled once instead of twice.
+    """
+    return rows.repartition(parent_key).dropDuplicates([parent_key, *child_keys])

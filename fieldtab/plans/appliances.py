@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtab.functions.text import extract_pattern
+from fieldtab.operators.dedup import distinct_children
 from fieldtab.operators.joins import attach_parent, choice_list, join_on_keys
 from fieldtab.operators.reshape import dummy_suffix, select_by_pattern, unpivot
 from fieldtab.operators.stats import materialize, mean_strict
@@ -149,7 +150,7 @@ def household_appliance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_energy_table(hh: DataFrame, roster: DataFrame) -> DataFrame:
     """Per zone: households, those with roster rows, mean and max of summed daily kWh."""
-    rows = roster.dropDuplicates(["parent_uuid", "row_index"]).drop("hhid")
+    rows = distinct_children(roster, "parent_uuid", ["row_index"]).drop("hhid")
     energy = (F.col("q405_1") * F.col("q405_2") * F.col("q405_3")) / 1000
     parents = hh.select(F.col("submission_uuid").alias("parent_uuid"), "hhid", "zone")
     per_hh = (rows.join(parents, "parent_uuid", "inner")
@@ -176,7 +177,7 @@ def energy_by_type_table(hh: DataFrame, roster: DataFrame, choices: DataFrame) -
     mean over owning households with known energy; labels are attached to
     the small per-zone result.
     """
-    rows = roster.dropDuplicates(["parent_uuid", "row_index"]).drop("hhid")
+    rows = distinct_children(roster, "parent_uuid", ["row_index"]).drop("hhid")
     rows = attach_parent(rows, hh, "parent_uuid", "submission_uuid", ["hhid", "zone"])
     rows = rows.where(F.coalesce(F.col("q405_1") != 0, F.lit(True)))
     kwh = F.col("q405_1") * F.col("q405_2") * F.col("q405_3") / 1000

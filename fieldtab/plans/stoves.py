@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldtab.functions.numeric import format_percent
 from fieldtab.functions.text import contains_pattern, replace_first
 from fieldtab.operators.categories import relabel_levels
+from fieldtab.operators.dedup import distinct_children
 from fieldtab.operators.joins import attach_parent
 from fieldtab.operators.reshape import pivot
 from fieldtab.operators.stats import strict_max_over, top_k_per_group
@@ -34,7 +35,7 @@ def used_stoves(roster: DataFrame, hh: DataFrame) -> DataFrame:
     ``prop`` is the row's minutes over the household's total of known
     minutes; missing when the minutes are missing or the total is 0.
     """
-    rows = roster.dropDuplicates(["parent_uuid", "row_index"]).where(F.col("q502_1") > 0)
+    rows = distinct_children(roster, "parent_uuid", ["row_index"]).where(F.col("q502_1") > 0)
     rows = attach_parent(rows.drop("hhid"), hh, "parent_uuid", "submission_uuid", ["hhid", "zone"])
     total = F.sum("q502_2").over(Window.partitionBy("hhid"))
     return rows.select("hhid", "row_index", "zone", stove_name("q502").alias("stove"),
@@ -136,7 +137,7 @@ def primary_stove_per_submission(roster: DataFrame) -> DataFrame:
     partial aggregate, with no window over roster rows. The stove is shown
     as in the report (kerosene stoves merged, ' stove' dropped).
     """
-    rows = (roster.dropDuplicates(["parent_uuid", "row_index"])
+    rows = (distinct_children(roster, "parent_uuid", ["row_index"])
             .where((F.col("q502_1") > 0) & F.col("q502_2").isNotNull()))
     shown = replace_first(stove_name("q502"), " stove", "")
     best = F.max(F.struct(F.col("q502_2"), (-F.col("row_index")).alias("_row"), shown.alias("stove")))
