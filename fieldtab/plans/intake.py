@@ -82,8 +82,12 @@ def parent_status(households: DataFrame) -> DataFrame:
 
 
 def roster_status(roster: DataFrame, households: DataFrame) -> DataFrame:
-    """Roster rows once per (parent_uuid, row_index) with copies and kept/superseded/orphan status."""
-    counted = roster.groupBy("parent_uuid", "row_index").agg(
+    """Roster rows once per (parent_uuid, row_index) with copies and kept/superseded/orphan status.
+
+    The rows are hash-partitioned by parent_uuid once; that partitioning
+    serves both the count of copies and the join with the parents' status.
+    """
+    counted = roster.repartition("parent_uuid").groupBy("parent_uuid", "row_index").agg(
         *[F.first(c).alias(c) for c in roster.columns if c not in ("parent_uuid", "row_index")],
         F.count(F.lit(1)).alias("copies"))
     joined = join_on_keys(counted, parent_status(households), ["parent_uuid"], "left")
