@@ -20,16 +20,17 @@ def start_current_table(spark: SparkSession, source: str, spec: SurveySpec, tabl
                         available_now: bool = True):
     """Start a stream keeping one row per respondent: its latest submission.
 
-    Repeated submission uuids are dropped by streaming deduplication (its
-    state lives in the checkpoint); each micro-batch is merged into the
-    versioned table under its batch id, so a batch replayed after a restart
-    finds its commit and changes nothing, and late submissions still
-    replace older ones because the merge compares (submitted_at, uuid).
+    Each micro-batch is merged into the versioned table under its batch id,
+    so a batch replayed after a restart finds its commit and changes
+    nothing. Repeated submission uuids are dropped inside the merge: a uuid
+    seen before only repeats a row already competing for its key, so the
+    stream keeps no deduplication state that would grow with every
+    submission. Late submissions still replace older ones because the merge
+    compares (submitted_at, uuid).
     """
     table = VersionedTable(spark, table_root)
     columns = [spec.key, *CURRENT_COLUMNS]
-    stream = (read_export_stream(spark, source, spec.table, files_per_trigger)
-              .select(*columns).dropDuplicates([UUID]))
+    stream = read_export_stream(spark, source, spec.table, files_per_trigger).select(*columns)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_key(batch_id)) is None:

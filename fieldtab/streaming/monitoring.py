@@ -83,11 +83,14 @@ def fieldwork_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_interview_log(spark: SparkSession, sources: dict[str, str], table_root: str,
                         checkpoint: str, files_per_trigger: int | None = None):
-    """Stream distinct interviews of both surveys into a versioned interview table."""
+    """Stream distinct interviews of both surveys into a versioned interview table.
+
+    Repeats are dropped when a micro-batch is merged with the stored
+    interviews, so the stream itself keeps no growing deduplication state.
+    """
     table = VersionedTable(spark, table_root)
     stream = (submissions_stream(spark, sources, files_per_trigger)
-              .select("survey", UUID, "enumerator", "interview_start", "interview_end")
-              .dropDuplicates(["survey", UUID]))
+              .select("survey", UUID, "enumerator", "interview_start", "interview_end"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_key(batch_id)) is None:

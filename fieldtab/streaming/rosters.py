@@ -20,10 +20,12 @@ def start_roster_log(spark: SparkSession, source: str, name: str, table_root: st
 
     Rows may arrive before their parent submission; they are kept here and
     filtered against the current households when the roster tables are built.
+    Repeated rows are dropped when a micro-batch is merged with the stored
+    rows, so the stream keeps no growing deduplication state.
     """
     table = VersionedTable(spark, table_root)
     keys = ["parent_uuid", "row_index"]
-    stream = read_export_stream(spark, source, name, files_per_trigger).dropDuplicates(keys)
+    stream = read_export_stream(spark, source, name, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_key(batch_id)) is None:
