@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtab.functions.text import extract_pattern
 from fieldtab.operators.dedup import distinct_children
-from fieldtab.operators.joins import attach_parent, choice_list, join_on_keys
+from fieldtab.operators.joins import choice_list, join_on_keys
 from fieldtab.operators.reshape import dummy_suffix, select_by_pattern, unpivot
 from fieldtab.operators.stats import materialize, mean_strict
 from fieldtab.plans.respondents import kept
@@ -149,13 +149,16 @@ def household_appliance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_energy_table(hh: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per zone: households, those with roster rows, mean and max of summed daily kWh."""
-    rows = distinct_children(roster, "parent_uuid", ["row_index"]).drop("hhid")
+    """Per zone: households, those with roster rows, mean and max of summed daily kWh.
+
+    The roster is summed per submission first (on the partitioning made for
+    dropping repeated rows), then joined to the kept submissions by uuid.
+    """
+    rows = distinct_children(roster, "parent_uuid", ["row_index"])
     energy = (F.col("q405_1") * F.col("q405_2") * F.col("q405_3")) / 1000
-    parents = hh.select(F.col("submission_uuid").alias("parent_uuid"), "hhid", "zone")
-    per_hh = (rows.join(parents, "parent_uuid", "inner")
-              .groupBy("hhid").agg(F.sum(energy).alias("kwh")))
-    joined = hh.select("hhid", "zone").join(per_hh.withColumn("_has", F.lit(1)), "hhid", "left")
+    per_submission = rows.groupBy(F.col("parent_uuid").alias("submission_uuid")).agg(
+        F.sum(energy).alias("kwh"), F.lit(1).alias("_has"))
+    joined = hh.select("submission_uuid", "zone").join(per_submission, "submission_uuid", "left")
     return joined.groupBy("zone").agg(
         F.count(F.lit(1)).alias("households"), F.count("_has").alias("with_roster"),
         F.avg("kwh").alias("kwh_mean"), F.max("kwh").alias("kwh_max"))
@@ -173,16 +176,18 @@ def energy_by_type_table(hh: DataFrame, roster: DataFrame, choices: DataFrame) -
     Roster rows of kept submissions count once per (parent_uuid, row_index);
     a row with 0 units is listed but not owned. A row's energy is units x
     hours x watts / 1000, missing when any factor is. Rows are summed per
-    household and code first (a partial aggregate), so ``kwh_mean`` is the
-    mean over owning households with known energy; labels are attached to
-    the small per-zone result.
+    submission and code first and then joined to the kept submissions by
+    uuid (one kept submission per household), so ``kwh_mean`` is the mean
+    over owning households with known energy; labels are attached to the
+    small per-zone result.
     """
-    rows = distinct_children(roster, "parent_uuid", ["row_index"]).drop("hhid")
-    rows = attach_parent(rows, hh, "parent_uuid", "submission_uuid", ["hhid", "zone"])
+    rows = distinct_children(roster, "parent_uuid", ["row_index"])
     rows = rows.where(F.coalesce(F.col("q405_1") != 0, F.lit(True)))
     kwh = F.col("q405_1") * F.col("q405_2") * F.col("q405_3") / 1000
-    per_hh = rows.groupBy("zone", F.col("q405").cast("string").alias("code"), "hhid").agg(
+    per_submission = rows.groupBy(F.col("parent_uuid").alias("submission_uuid"),
+                                  F.col("q405").cast("string").alias("code")).agg(
         F.sum("q405_1").alias("_units"), F.sum(kwh).alias("_kwh"))
+    per_hh = per_submission.join(hh.select("submission_uuid", "zone"), "submission_uuid")
     per_type = per_hh.groupBy("zone", "code").agg(
         F.count(F.lit(1)).alias("households"), F.sum("_units").cast("long").alias("units"),
         F.sum("_kwh").alias("kwh_total"), F.avg("_kwh").alias("kwh_mean"))
