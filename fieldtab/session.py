@@ -14,11 +14,18 @@ def build_session(master: str | None = None, app_name: str = "fieldtab",
 
     On a cluster, leave ``master`` unset so the launcher decides; the
     shuffle partition count then stays at the cluster's setting unless given.
+    Adaptive execution coalesces small shuffle partitions towards 256 MB and
+    splits skewed ones (a hot EA or id), and streaming state lives in RocksDB
+    so that the fieldwork progress stream's deduplication state can grow past
+    executor memory.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
