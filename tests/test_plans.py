@@ -81,3 +81,17 @@ def test_kept_status_aggregates_before_the_shuffle(spark, sf001, capsys):
     from fieldtab.plans.intake import submission_status
     plan = plan_of(submission_status(read_export(spark, sf001, "households"), "hhid"), capsys)
     assert "partial_max" in plan and "Window" not in plan, plan
+
+
+def test_roster_rows_shuffle_once_before_the_parent_join(spark, sf001, capsys):
+    kh, _, _, _, roster = _tables(spark, sf001)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = stoves.used_stoves(roster, kh.select("submission_uuid", "hhid", "zone"))
+        plan = plan_of(rows, capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    roster_exchanges = re.findall(r"Exchange hashpartitioning\(parent_uuid#\d+", plan)
+    assert len(roster_exchanges) == 1, plan
+    assert "SortMergeJoin" in plan
