@@ -54,10 +54,12 @@ def versions_in_order(df: DataFrame, key: str, value: str, tiebreak: str,
         F.lead("_first").over(earlier).alias("_next_first"))
     order = Window.partitionBy(key, "_part").orderBy(value, tiebreak)
     local = (ranged.withColumn("_rn", F.row_number().over(order))
-             .withColumn("_next", F.lead(value).over(order)))
+             .withColumn("_next", F.lead(value).over(order))
+             .withColumn("_last", F.lead(F.lit(1)).over(order).isNull()))
     out = join_on_keys(local, offsets, [key, "_part"], "inner")
+    following = F.when(F.col("_last"), F.col("_next_first")).otherwise(F.col("_next"))
     return out.select(*df.columns, (F.col("_offset") + F.col("_rn")).cast("int").alias("version"),
-                      F.coalesce(F.col("_next"), F.col("_next_first")).alias("next_value"))
+                      following.alias("next_value"))
 
 
 def gap_sessions(df: DataFrame, key: str, start: str, end: str, gap: str, tiebreak: str,
