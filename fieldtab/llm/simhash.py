@@ -127,6 +127,19 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """``docs`` with only the document of the smallest id of each near-duplicate group.
+
+    If several rows have that id, one of them stays. Rows without an id cannot be told apart and stay.
+    """
+    groups = near_duplicates(docs, shingle_words=shingle_words, distance=distance)
+    chosen = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_rows"))
+    kept = docs.join(chosen, "doc_id").select(*docs.columns, "_rows")
+    single, repeated = kept.where("_rows = 1"), kept.where("_rows > 1")
+    return (single.unionByName(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
+            .unionByName(docs.where("doc_id IS NULL")))
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(table(spark, sf_dir, "documents"))
