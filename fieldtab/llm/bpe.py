@@ -61,7 +61,7 @@ def piece_splitters():
 
 
 #: Pieces whose ids a worker remembers before it starts again with an empty memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: A merge is kept as one number, its rank above the new token's id; this one stands for none.
 ID_BITS = 20
 NO_MERGE = 1 << 60

@@ -29,7 +29,7 @@ WINDOW, STRIDE = 24, 12
 UNITS, INPUTS = 6, 5
 TOXIC_FROM = 0.7
 #: Words whose vectors a worker remembers before it starts again.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 WORDS = re.compile(r"[^\W_]+").findall
 
 
