@@ -126,9 +126,9 @@ def earliest_owner(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
 
 def runs(covered: np.ndarray) -> list[list[int]]:
     """Byte runs [start, end) of the 50-byte strings whose starts are marked."""
-    at = np.flatnonzero(covered)
-    if not len(at):
+    if not covered.any():
         return []
+    at = np.flatnonzero(covered)
     cut = np.flatnonzero(np.diff(at) > LENGTH)
     return np.stack([at[np.append(0, cut + 1)], at[np.append(cut, len(at) - 1)] + LENGTH], axis=1).tolist()
 
@@ -149,13 +149,23 @@ def removed_runs(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text_key, text, shared in batch.itertuples(index=False):
+            found = {"key": [], "row": [], "start": [], "piece": []}
+            for row, (text, shared) in enumerate(zip(batch["text"], batch["shared"])):
                 data = as_bytes(text)
                 key, first, last = pieces_of(data)
-                chosen = np.isin(key, np.asarray(shared))
+                chosen = np.flatnonzero(np.isin(key, np.asarray(shared)))
                 raw = data.tobytes()
-                yield pd.DataFrame({"key": key[chosen], "doc_id": doc_id, "text_key": text_key, "start": first[chosen],
-                                    "piece": [raw[a:b + LENGTH] for a, b in zip(first[chosen], last[chosen])]})
+                found["key"].append(key[chosen])
+                found["row"].append(np.full(len(chosen), row))
+                found["start"].append(first[chosen])
+                found["piece"].extend(raw[a:b + LENGTH] for a, b in zip(first[chosen].tolist(), last[chosen].tolist()))
+                if len(found["piece"]) > 50_000 or row == len(batch) - 1:
+                    rows = np.concatenate(found["row"])
+                    yield pd.DataFrame({
+                        "key": np.concatenate(found["key"]), "doc_id": batch["doc_id"].to_numpy()[rows],
+                        "text_key": batch["text_key"].to_numpy()[rows], "start": np.concatenate(found["start"]),
+                        "piece": found["piece"]})
+                    found = {name: [] for name in found}
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, ["key"]):
