@@ -12,6 +12,7 @@ the writer puts between rows.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -36,6 +37,11 @@ READ_BACK = ("record_id string, record_type string, refers_to_id string, url str
              "payload_bytes long, http_headers string, payload string")
 
 
+def unpacked(content: bytes) -> bytes:
+    """A file's content, decompressed if it is gzip."""
+    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+
+
 def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and body of every record of an ARC file after its version block."""
     line_end = content.index(b"\n")
@@ -81,7 +87,7 @@ def read_arcs(archives: DataFrame, order: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for record, body in arc_records(content):
+                for record, body in arc_records(unpacked(content)):
                     headers, payload = http_parts(body)
                     digest = hashlib.sha256(payload).hexdigest()
                     rank = header_value(headers, order)
@@ -98,6 +104,7 @@ def read_arcs(archives: DataFrame, order: str) -> DataFrame:
 def with_types(records: DataFrame) -> DataFrame:
     """Records with the first record of their payload: ``first_id``, null where they are stored in full."""
     shared = records.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES)
+    # The archives are parsed once for this and once for writing, which is cheaper than storing the payloads.
     first = (shared.groupBy("payload_digest").agg(F.min(F.struct("ord", "record_id")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("payload_digest", F.col("first.record_id").alias("first_id"), F.col("first.ord").alias("first_ord")))
     same = (F.col("payload_bytes") < LEAST_SHARED_BYTES) | (F.col("first_id") == F.col("record_id"))
@@ -106,7 +113,7 @@ def with_types(records: DataFrame) -> DataFrame:
 
 
 def write_warcs(records: DataFrame, path: str) -> None:
-    """Write records as WARC files of bounded length under ``path``."""
+    """Write records as compressed WARC files of bounded length under ``path``."""
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     revisit = F.col("first_id").isNotNull()
     http = F.when(F.col("http_headers") == "", F.lit("")).otherwise(F.concat("http_headers", F.lit("\r\n\r\n")))
@@ -123,7 +130,7 @@ def write_warcs(records: DataFrame, path: str) -> None:
         F.lit("Content-Type: application/http;msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
     (records.select(text.alias("value")).write.option("lineSep", "\r\n\r\n")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).mode("errorifexists").text(path))
+     .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).mode("errorifexists").text(path))
 
 
 def warc_records(content: bytes) -> Iterator[tuple[str, bytes]]:
@@ -143,7 +150,7 @@ def read_warcs(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for headers, block in warc_records(content):
+                for headers, block in warc_records(unpacked(content)):
                     value = lambda name: (header_value(headers, name) or "").strip("<>") or None
                     http, payload = http_parts(block)
                     kind = value("WARC-Type")
@@ -161,8 +168,7 @@ def convert_archives(archives: DataFrame, order: str) -> DataFrame:
     """Convert ARC files to WARC files under the work folder, and return the records read from these."""
     spark = archives.sparkSession
     path = run_path(spark, "warc")
-    records = write_table(read_arcs(archives, order), run_path(spark, "arc-records"))
-    write_warcs(with_types(records), path)
+    write_warcs(with_types(read_arcs(archives, order)), path)
     return read_warcs(spark.read.format("binaryFile").load(path))
 
 
