@@ -107,9 +107,8 @@ def attach_parent(roster: DataFrame, parent: DataFrame, roster_key: str, parent_
 
 def join_blocks(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     """Join two one-row-per-id blocks of questions on their ids (missing ids match)."""
-    joined = a.join(b, _null_safe_on(a, b, keys), "left")
-    return joined.select(*[a[k] for k in keys], *[a[c] for c in a.columns if c not in keys],
-                         *[b[c] for c in b.columns if c not in keys])
+    return join_on_keys(a, b, keys, "left").select(
+        *keys, *[c for c in a.columns if c not in keys], *[c for c in b.columns if c not in keys])
 
 
 def complete_with_domain(df: DataFrame, keys: list[str], category: str, domain: list,

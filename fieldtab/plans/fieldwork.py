@@ -173,6 +173,7 @@ def household_weight_raking(spark: SparkSession, data_dir: str) -> DataFrame:
     (its size is bounded by zones times strata, not by households); the
     iterative proportional fitting runs on that table in one pandas task,
     and the resulting factor per cell is joined back to every household.
+    The job fails, naming the zone or stratum, if the weights cannot meet both margins.
     """
     tolerance, max_iterations = RAKING_TOLERANCE, RAKING_MAX_ITERATIONS
 
@@ -192,6 +193,13 @@ def household_weight_raking(spark: SparkSession, data_dir: str) -> DataFrame:
             cur = pd.Series(w * factor)
             if (cur.groupby(cells["zone"]).sum() / zone_target - 1).abs().max() < tolerance:
                 break
+        cells = cells.assign(weighted=w * factor)
+        for margin in ("zone", "strata"):
+            reached = cells.groupby(margin)["weighted"].sum() / cells.groupby(margin)[f"{margin}_target"].first()
+            missed = reached.index[~((reached - 1).abs() < 1e-6)]
+            if len(missed):
+                raise ValueError(f"weights cannot meet the target of {margin} {', '.join(map(str, missed))}; "
+                                 "does every zone and stratum of the frame have households?")
         return pd.DataFrame({"zone": cells["zone"], "strata": cells["strata"], "factor": factor})
 
     frame = read_export(spark, data_dir, "enum_areas")

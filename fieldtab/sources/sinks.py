@@ -51,8 +51,8 @@ class VersionedTable:
     Readers take the newest recorded version, so a failed merge leaves the
     table as it was and nobody reads partial data. Versions are never
     rewritten or removed. A retried commit of the same key (say, a replayed
-    micro-batch) finds its record and writes nothing. Keys must sort in
-    commit order (run ids, zero-padded batch ids).
+    micro-batch) finds its record and writes nothing. Versions are numbered
+    in commit order, whatever their keys and the writers' clocks say.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -63,7 +63,9 @@ class VersionedTable:
         try:
             records = (self.spark.read.option("recursiveFileLookup", True)
                        .text(f"{self.root}/commits").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted({r.value for r in records})
 
@@ -76,16 +78,18 @@ class VersionedTable:
 
     def committed(self, key: str) -> str | None:
         for version in self.versions():
-            if version.rsplit("-", 1)[0] == key:
+            if version.split(".")[1] == key:
                 return version
         return None
 
     def commit(self, df: DataFrame, key: str | None = None) -> DataFrame:
         """Write ``df`` as the newest version under ``key``, once."""
         key = key or new_run_id()
-        done = self.committed(key)
+        versions = self.versions()
+        done = next((v for v in versions if v.split(".")[1] == key), None)
         if done is None:
-            done = f"{key}-{uuid.uuid4().hex[:8]}"
+            number = int(versions[-1].split(".")[0]) + 1 if versions else 0
+            done = f"{number:012d}.{key}.{uuid.uuid4().hex[:8]}"
             df.write.mode("errorifexists").parquet(f"{self.root}/data/{done}")
             (self.spark.createDataFrame([(done,)], "value string").coalesce(1)
              .write.mode("errorifexists").text(f"{self.root}/commits/{done}"))

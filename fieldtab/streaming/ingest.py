@@ -33,8 +33,9 @@ def start_current_table(spark: SparkSession, source: str, spec: SurveySpec, tabl
     stream = read_export_stream(spark, source, spec.table, files_per_trigger).select(*columns)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_key(batch_id)) is None:
-            table.commit(merge_latest(table.current(), batch, spec.key), batch_key(batch_id))
+        key = batch_key(spark, checkpoint, batch_id)
+        if table.committed(key) is None:
+            table.commit(merge_latest(table.current(), batch, spec.key), key)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -30,9 +30,9 @@ def submissions_stream(spark: SparkSession, sources: dict[str, str],
     return parts[0].unionByName(parts[1])
 
 
-def _publish_complete(table: VersionedTable):
+def _publish_complete(table: VersionedTable, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, batch_key(batch_id))
+        table.commit(batch, batch_key(table.spark, checkpoint, batch_id))
     return write
 
 
@@ -58,7 +58,7 @@ def start_progress(spark: SparkSession, sources: dict[str, str], root: str,
     for name, agg in (("submissions", counts), ("respondents", people)):
         table = VersionedTable(spark, f"{root}/{name}")
         queries.append(agg.writeStream.outputMode("complete")
-                       .foreachBatch(_publish_complete(table))
+                       .foreachBatch(_publish_complete(table, f"{root}/checkpoint_{name}"))
                        .option("checkpointLocation", f"{root}/checkpoint_{name}")
                        .trigger(availableNow=True).start())
     return queries
@@ -93,10 +93,11 @@ def start_interview_log(spark: SparkSession, sources: dict[str, str], table_root
               .select("survey", UUID, "enumerator", "interview_start", "interview_end"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_key(batch_id)) is None:
+        key = batch_key(spark, checkpoint, batch_id)
+        if table.committed(key) is None:
             current = table.current()
             rows = batch if current is None else current.unionByName(batch)
-            table.commit(rows.dropDuplicates(["survey", UUID]), batch_key(batch_id))
+            table.commit(rows.dropDuplicates(["survey", UUID]), key)
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

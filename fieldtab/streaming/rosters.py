@@ -28,10 +28,11 @@ def start_roster_log(spark: SparkSession, source: str, name: str, table_root: st
     stream = read_export_stream(spark, source, name, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_key(batch_id)) is None:
+        key = batch_key(spark, checkpoint, batch_id)
+        if table.committed(key) is None:
             current = table.current()
             rows = batch if current is None else current.unionByName(batch)
-            table.commit(rows.dropDuplicates(keys), batch_key(batch_id))
+            table.commit(rows.dropDuplicates(keys), key)
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtab.sources.schemas import SCHEMAS
@@ -25,6 +27,11 @@ def read_export_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def batch_key(batch_id: int) -> str:
-    """Commit key of a micro-batch; zero-padded so keys sort in batch order."""
-    return f"{batch_id:012d}"
+def batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Commit key of a micro-batch: the stream's identity and the batch number.
+
+    Spark gives each checkpoint an identity and counts its batches from zero. A table that is
+    continued with a new checkpoint therefore sees new keys, and takes every batch.
+    """
+    stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])
+    return f"{stream['id']}-{batch_id}"

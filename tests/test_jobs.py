@@ -2,12 +2,15 @@
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
-from fieldtab.plans import batch, models, supply
+from fieldtab.operators.joins import join_blocks
+from fieldtab.plans import batch, fieldwork, models, supply
 from fieldtab.plans.respondents import kept
 from fieldtab.plans.specs import HOUSEHOLD
 from fieldtab.session import work_root
+from fieldtab.sources.readers import read_export
 
 
 def _latest_run(spark, *parts):
@@ -53,3 +56,19 @@ def test_batch_writes_the_same_reports_as_the_single_jobs(spark, odd):
     figures = {name for kind, name, _ in summary if kind == "figure"}
     assert figures == {"supply_hours_histogram", "supply_hours_ecdf", "appliance_ownership",
                        "household_likert", "enterprise_likert"}
+
+
+def test_raking_fails_when_a_stratum_was_not_visited(spark, sf001, monkeypatch):
+    def without_towns(session, data_dir, spec):
+        towns = read_export(session, data_dir, "enum_areas").where("urca_cat = 'Town'").select("eaid")
+        return kept(session, data_dir, spec).join(towns, "eaid", "left_anti")
+
+    monkeypatch.setattr(fieldwork, "kept", without_towns)
+    with pytest.raises(Exception, match="cannot meet the target"):
+        fieldwork.household_weight_raking(spark, sf001).collect()
+
+
+def test_two_blocks_of_one_table_join(spark):
+    table = spark.createDataFrame([(1, 2, 3), (None, 5, 6)], "id long, a long, b long")
+    assert sorted(map(tuple, join_blocks(table.select("id", "a"), table.select("id", "b"), ["id"]).collect()),
+                  key=str) == [(1, 2, 3), (None, 5, 6)]

@@ -29,3 +29,13 @@ def test_current_table_after_restart_with_late_files(spark, odd):
         SELECT hhid, submission_uuid, submitted_at, zone, eaid FROM households
         QUALIFY row_number() OVER (PARTITION BY hhid ORDER BY submitted_at DESC, submission_uuid DESC) = 1""")
     assert got == sorted(expected)
+
+
+def test_current_table_continued_with_a_new_checkpoint_keeps_every_household(spark, odd):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_export(spark, odd, "households")
+    for part, rows in enumerate(raw.randomSplit([0.5, 0.5], seed=1)):
+        rows.repartition(1).write.parquet(f"{work}/{part}")
+        start_current_table(spark, f"{work}/{part}", HOUSEHOLD, f"{work}/table", f"{work}/checkpoint{part}").awaitTermination()
+    found = current_table(spark, f"{work}/table", HOUSEHOLD)
+    assert found.select("hhid").distinct().count() == raw.select("hhid").distinct().count()
