@@ -1,7 +1,7 @@
 """Removing long passages that an earlier document already has, with suffix arrays.
 
-Two texts that share a string of 50 bytes also share the string's smallest hashed 8-gram. That value
-deals out the work: a text is cut into pieces whose 50-byte strings have the same smallest 8-gram,
+Two texts that share a string of 50 bytes also share the smallest hash of its 20-byte strings. That value
+deals out the work: a text is cut into pieces whose 50-byte strings have the same smallest hash,
 pieces that no other document can share are left out early, and equal pieces are counted as one. The
 remaining pieces are gathered in shards. Each shard sorts the suffixes of its pieces by Larsson-Sadakane
 refinement, takes common prefixes by Kasai's rule, and so finds which 50-byte strings are equal and the
@@ -26,6 +26,8 @@ from fieldtab.sources.sinks import write_table
 
 LENGTH = 50
 GRAM = 8
+#: Length of the strings whose smallest hash deals out the work: long enough to be rare by chance.
+KEY_BYTES = 20
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -37,16 +39,22 @@ def grams(data: np.ndarray) -> np.ndarray:
     return x
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A hash of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
+
+
 def pieces_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of a text's pieces, with the first and the last position where a 50-byte string starts."""
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    x = grams(data)[:len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)
-    x ^= x >> np.uint64(29)
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    for width in (1, 2, 4, 8, 16):
+    n, x = len(data) - KEY_BYTES + 1, grams(data)
+    x = x[:n] * np.uint64(0x9E3779B97F4A7C15) + mixed(x[GRAM:GRAM + n]) + mixed(x[KEY_BYTES - GRAM:][:n] ^ np.uint64(0xA5A5))
+    x = mixed(x)
+    for width in (1, 2, 4, 8):
         x = np.minimum(x[:-width], x[width:])
-    span = LENGTH - GRAM + 1 - 32
+    span = LENGTH - KEY_BYTES + 1 - 16
     x = np.minimum(x[:-span], x[span:])
     first = np.flatnonzero(np.concatenate([[True], x[1:] != x[:-1]]))
     return x[first].view(np.int64), first, np.append(first[1:], len(x)) - 1
