@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -213,7 +214,7 @@ def encode_texts(docs: DataFrame, text: str = "text", ids: str = "token_ids",
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = codec_of(vocabulary.value)
         for texts in batches:
-            yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+            yield pd.Series([np.array(codec.encode(t or ""), np.int32) for t in texts], dtype=object)
 
     return docs.withColumn(ids, encode(F.col(text)))
 
