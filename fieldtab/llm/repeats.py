@@ -11,7 +11,6 @@ are matched to a shard's results by a sorted search on the piece.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 
 from fieldtab.llm.cells import whole_groups
 from fieldtab.llm.tables import table
-from fieldtab.session import run_path
-from fieldtab.sources.sinks import write_table
 
 LENGTH = 50
 GRAM = 8
@@ -146,8 +143,11 @@ def as_bytes(text: str | None) -> np.ndarray:
 
 
 def removed_runs(docs: DataFrame) -> DataFrame:
-    """Per document id and text hash (``doc_id``, ``text_key``): byte runs that a smaller id already has."""
-    spark = docs.sparkSession
+    """Per document id: ``removed``, a list of text hashes with the byte runs that a smaller id already has.
+
+    The pieces are cut twice, once to be compared and once to be matched to the result. Both times Spark
+    reads the same shuffled texts, which takes less disk than storing the overlapping pieces.
+    """
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,18 +186,18 @@ def removed_runs(docs: DataFrame) -> DataFrame:
     shared = (docs.select("doc_id", "text").mapInPandas(keys, "key long, doc_id long")
               .withColumn("low", F.min("doc_id").over(same_key)).withColumn("high", F.max("doc_id").over(same_key))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("key").alias("shared")))
-    pieces = write_table(docs.join(shared, "doc_id").select("doc_id", "text_key", "text", "shared").mapInPandas(
+    pieces = docs.join(shared, "doc_id").select("doc_id", "text_key", "text", "shared").mapInPandas(
         cut, "key long, doc_id long, text_key long, start long, piece binary")
-        .withColumn("same", F.xxhash64("piece")), run_path(spark, "pieces"))
-    distinct = pieces.groupBy("key", "same", "piece").agg(F.min("doc_id").alias("first"))
-    matched = distinct.repartition("key").sortWithinPartitions("key").mapInPandas(
+    same = F.xxhash64("piece").alias("same")
+    distinct = pieces.groupBy("key", "piece").agg(F.min("doc_id").alias("first"))
+    matched = distinct.repartition("key").sortWithinPartitions("key").select("*", same).mapInPandas(
         match, "key long, same long, first long, runs array<array<long>>")
     whole = F.array(F.array(F.col("start"), F.col("start") + F.col("size")))
     inner = F.transform("runs", lambda r: F.transform(r, lambda x: x + F.col("start")))
-    return (pieces.select("key", "same", "doc_id", "text_key", "start", F.octet_length("piece").cast("long").alias("size"))
+    return (pieces.select("key", same, "doc_id", "text_key", "start", F.octet_length("piece").cast("long").alias("size"))
             .join(matched, ["key", "same"])
             .withColumn("runs", F.when(F.col("doc_id") > F.col("first"), whole).otherwise(inner)).where(F.size("runs") > 0)
-            .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("runs")).alias("runs")))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "runs")).alias("removed")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -222,8 +222,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows.append((kept, len(raw), len(raw) - len(kept), n))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = docs.join(removed_runs(docs.where("doc_id IS NOT NULL")), ["doc_id", "text_key"], "left")
-    return found.select("doc_id", remove("text", "runs").alias("r")).select("doc_id", "r.*")
+    known, unknown = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    own = F.filter("removed", lambda r: r["text_key"] == F.col("text_key"))
+    found = known.join(removed_runs(known), "doc_id", "left").select(
+        "doc_id", "text", F.flatten(F.transform(own, lambda r: r["runs"])).alias("runs"))
+    return found.unionByName(unknown.select("doc_id", "text", F.lit(None).cast("array<array<long>>").alias("runs"))).select(
+        "doc_id", remove("text", "runs").alias("r")).select("doc_id", "r.*")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
