@@ -6,10 +6,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from fieldtab.operators.dedup import SUBMITTED, UUID
 from fieldtab.operators.joins import attach_dimension, join_on_keys
+from fieldtab.operators.matching import best_matches
 from fieldtab.operators.stats import exact_median
 from fieldtab.plans.respondents import grid_condition, kept, with_strata
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD, STRATA
@@ -255,3 +256,13 @@ def lighting_other_text(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.sum("e").cast("long").alias("enterprises"),
                                       F.min("interview_start").alias("first_seen"))
 
+
+
+def interview_max_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household, the highest share of answers in common with another of the same enumerator in the same EA.
+
+    A share near 1 hints at a copied interview. All numeric answers are compared.
+    """
+    households = kept(spark, data_dir, HOUSEHOLD)
+    answers = [f.name for f in households.schema if f.name.startswith("q") and isinstance(f.dataType, NumericType)]
+    return best_matches(households, "hhid", ["enumerator", "eaid"], answers)
