@@ -15,7 +15,7 @@ from fieldtab.operators.sequences import versions_in_order
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD, SurveySpec
 from fieldtab.session import run_path
 from fieldtab.sources.readers import read_export
-from fieldtab.sources.sinks import VersionedTable, write_table
+from fieldtab.sources.sinks import BucketedTable, write_table
 
 # Columns that differ between any two submissions and are not answers.
 SUBMISSION_COLUMNS = [UUID, SUBMITTED, "interview_start", "interview_end"]
@@ -55,10 +55,11 @@ def _intake(spark: SparkSession, data_dir: str, spec: SurveySpec) -> DataFrame:
     raw = read_export(spark, data_dir, spec.table)
     status = flag_known_ea(submission_status(raw, spec.key),
                            read_export(spark, data_dir, "enum_areas"))
-    status = write_table(status, run_path(spark, f"{spec.table}_intake", "submissions"))
+    root = run_path(spark, f"{spec.table}_intake")
+    status = write_table(status, f"{root}/submissions")
     kept = status.where(F.col("is_kept")).drop("is_kept", "status", "copies")
-    write_table(kept.drop("ea_known"), run_path(spark, f"{spec.table}_intake", "clean"))
-    write_table(kept.where(~F.col("ea_known")), run_path(spark, f"{spec.table}_intake", "quarantine"))
+    write_table(kept.drop("ea_known"), f"{root}/clean")
+    write_table(kept.where(~F.col("ea_known")), f"{root}/quarantine")
     return status.select(UUID, spec.key, SUBMITTED, "status", "ea_known",
                          F.col("copies").cast("long"))
 
@@ -99,11 +100,10 @@ def roster_status(roster: DataFrame, households: DataFrame) -> DataFrame:
 def _roster_intake(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     status = roster_status(read_export(spark, data_dir, name),
                            read_export(spark, data_dir, "households"))
-    status = write_table(status, run_path(spark, f"{name}_intake", "rows"))
-    write_table(status.where(F.col("status") == "kept").drop("status", "copies"),
-                run_path(spark, f"{name}_intake", "clean"))
-    write_table(status.where(F.col("status") == "orphan"),
-                run_path(spark, f"{name}_intake", "quarantine"))
+    root = run_path(spark, f"{name}_intake")
+    status = write_table(status, f"{root}/rows")
+    write_table(status.where(F.col("status") == "kept").drop("status", "copies"), f"{root}/clean")
+    write_table(status.where(F.col("status") == "orphan"), f"{root}/quarantine")
     return status.select("parent_uuid", "row_index", "hhid", "status", "copies")
 
 
@@ -129,9 +129,9 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame, key: str) -> DataFr
     return latest_per_key(rows, key)
 
 
-def upsert(table: VersionedTable, batch: DataFrame, key: str, batch_id: str | None = None) -> DataFrame:
-    """Merge a batch into a versioned table by key and commit the result as a new version."""
-    return table.commit(merge_latest(table.current(), batch, key), batch_id)
+def upsert(table: BucketedTable, batch: DataFrame, batch_id: str | None = None) -> None:
+    """Merge a batch into a stored table by its key, rewriting only the buckets that the batch touches."""
+    table.merge(batch, lambda stored, rows: merge_latest(stored, rows, table.key), batch_id)
 
 
 def merge_history(history: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
@@ -150,11 +150,19 @@ def merge_history(history: DataFrame | None, batch: DataFrame, key: str) -> Data
                            F.col("next_value").isNull().alias("current"))
 
 
+def on_time(spark: SparkSession, data_dir: str) -> F.Column:
+    """Whether a submission had arrived by the end of the last interview of either survey."""
+    ends = [read_export(spark, data_dir, spec.table).agg(F.max("interview_end")).first()[0] for spec in (HOUSEHOLD, ENTERPRISE)]
+    return F.coalesce(F.col(SUBMITTED) <= F.lit(max((str(e) for e in ends if e), default=None)).cast("timestamp_ntz"), F.lit(True))
+
+
 def household_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every household submission into a fresh history table, one merge per export."""
-    table = VersionedTable(spark, run_path(spark, "household_history"))
-    batch = read_export(spark, data_dir, "households")
-    return table.commit(merge_history(table.current(), batch, "hhid"))
+    """Every household's submissions with validity intervals: those of the fieldwork, then the late ones merged in."""
+    table = BucketedTable(spark, run_path(spark, "household_history"), "hhid")
+    submissions, early = read_export(spark, data_dir, "households"), on_time(spark, data_dir)
+    for batch in (submissions.where(early), submissions.where(~early)):
+        table.merge(batch, lambda stored, rows: merge_history(stored, rows, "hhid"))
+    return table.current()
 
 
 def changed_answers(raw: DataFrame, key: str) -> DataFrame:

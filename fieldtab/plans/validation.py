@@ -206,6 +206,7 @@ def quality_split(hh: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def household_quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split kept households by range rules into clean and quarantine tables; count per rule."""
     per_rule, clean, quarantine = quality_split(kept(spark, data_dir, HOUSEHOLD))
-    write_table(clean, run_path(spark, "household_quality", "clean"))
-    write_table(quarantine, run_path(spark, "household_quality", "quarantine"))
+    root = run_path(spark, "household_quality")
+    write_table(clean, f"{root}/clean")
+    write_table(quarantine, f"{root}/quarantine")
     return per_rule

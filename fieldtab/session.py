@@ -56,3 +56,8 @@ def new_run_id() -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the work root for the outputs of one job run."""
     return "/".join([work_root(spark), "fieldtab", *parts, new_run_id()])
+
+
+def published_path(spark: SparkSession, *parts: str) -> str:
+    """The fixed folder under the work root where readers find what a job publishes."""
+    return "/".join([work_root(spark), "fieldtab", "published", *parts])

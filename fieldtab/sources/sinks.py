@@ -1,16 +1,19 @@
-"""Writers for finished tables, chart data and versioned (mergeable) tables.
+"""Writers for finished tables, chart data, and tables that are replaced or merged.
 
-Every write goes to a new folder, so nothing written earlier is ever removed:
-a rerun publishes a complete new copy that replaces the old one for readers
-(``latest`` and ``VersionedTable.current`` return the newest), and an
-interrupted run leaves no half-written table behind.
+Every write goes to a new folder, so nothing written earlier is ever removed, and an interrupted run leaves no
+half-written table behind. What readers see is decided by a record that is written last: ``VersionedTable``
+replaces one table, ``Releases`` several tables at once, and ``BucketedTable`` the parts of a table that a batch
+changes.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fieldtab.session import new_run_id
@@ -59,38 +62,121 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self) -> list[str]:
+    def _records(self) -> DataFrame | None:
         try:
-            records = (self.spark.read.option("recursiveFileLookup", True)
-                       .text(f"{self.root}/commits").collect())
+            return self.spark.read.option("recursiveFileLookup", True).text(f"{self.root}/commits")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []
-        return sorted({r.value for r in records})
+            return None
+
+    def newest(self) -> str | None:
+        """Name of the newest version; only this one name is fetched, however many there are."""
+        records = self._records()
+        return records and records.agg(F.max("value")).first()[0]
+
+    def committed(self, key: str) -> str | None:
+        """Name of the version committed under ``key``."""
+        records = self._records()
+        return records and records.where(F.split("value", "[.]")[1] == key).agg(F.max("value")).first()[0]
 
     def _read(self, version: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/data/{version}")
 
     def current(self) -> DataFrame | None:
-        found = self.versions()
-        return self._read(found[-1]) if found else None
-
-    def committed(self, key: str) -> str | None:
-        for version in self.versions():
-            if version.split(".")[1] == key:
-                return version
-        return None
+        found = self.newest()
+        return self._read(found) if found else None
 
     def commit(self, df: DataFrame, key: str | None = None) -> DataFrame:
         """Write ``df`` as the newest version under ``key``, once."""
         key = key or new_run_id()
-        versions = self.versions()
-        done = next((v for v in versions if v.split(".")[1] == key), None)
+        done = self.committed(key)
         if done is None:
-            number = int(versions[-1].split(".")[0]) + 1 if versions else 0
+            newest = self.newest()
+            number = int(newest.split(".")[0]) + 1 if newest else 0
             done = f"{number:012d}.{key}.{uuid.uuid4().hex[:8]}"
             df.write.mode("errorifexists").parquet(f"{self.root}/data/{done}")
             (self.spark.createDataFrame([(done,)], "value string").coalesce(1)
              .write.mode("errorifexists").text(f"{self.root}/commits/{done}"))
         return self._read(done)
+
+
+class Releases:
+    """Tables published together at a fixed place, where readers find one complete release.
+
+    A release's tables are written under a new folder (``start``). ``publish`` then makes it the current one
+    by a single record, so readers see either all of the old tables or all of the new ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root.rstrip("/")
+        self.record = VersionedTable(spark, f"{self.root}/releases")
+
+    def start(self) -> str:
+        """The folder for the tables of a new release."""
+        return f"{self.root}/tables/{new_run_id()}"
+
+    def publish(self, folder: str, names: Iterable[str]) -> None:
+        """Make the written tables ``<folder>/<name>`` the current release."""
+        rows = [(folder.rsplit("/", 1)[1], name, f"{folder}/{name}") for name in names]
+        self.record.commit(self.record.spark.createDataFrame(rows, "release string, name string, path string").coalesce(1))
+
+    def tables(self) -> dict[str, str]:
+        """Where each table of the current release lies; empty before the first release."""
+        current = self.record.current()
+        return {row["name"]: row["path"] for row in current.collect()} if current else {}
+
+    def read(self, name: str) -> DataFrame:
+        return self.record.spark.read.parquet(self.tables()[name])
+
+
+class BucketedTable:
+    """A table that grows by merging batches, of which a merge rewrites only what the batch touches.
+
+    Rows are dealt into buckets by a hash of ``key``. A merge reads and rewrites the buckets in which the batch has
+    keys, then records where every bucket's rows lie. The record is a ``VersionedTable``, so a failed merge
+    changes nothing and a merge repeated under the same commit key is skipped. A table keeps the number of
+    buckets of its first merge; choose it so that one bucket fits a task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 16):
+        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+        self.record = VersionedTable(spark, f"{self.root}/buckets")
+
+    def paths(self) -> dict[int, str]:
+        """Where the rows of each bucket lie."""
+        current = self.record.current()
+        rows = current.collect() if current else []  # one row per bucket
+        if rows:
+            self.buckets = rows[0]["buckets"]
+        return {row["bucket"]: row["path"] for row in rows if row["path"]}
+
+    def committed(self, commit_key: str) -> bool:
+        return self.record.committed(commit_key) is not None
+
+    def _read(self, paths: Iterable[str]) -> DataFrame | None:
+        paths = list(paths)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def current(self) -> DataFrame | None:
+        return self._read(self.paths().values())
+
+    def merge(self, batch: DataFrame, rule: Callable[[DataFrame | None, DataFrame], DataFrame],
+              commit_key: str | None = None) -> None:
+        """Replace the touched buckets' rows by ``rule(stored rows of these buckets or None, batch)``.
+
+        The rule must treat rows of different keys apart and lose no key.
+        """
+        if commit_key and self.committed(commit_key):
+            return
+        paths = self.paths()
+        bucket: Column = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
+        if touched:
+            folder = f"{self.root}/rows/{new_run_id()}"
+            merged = rule(self._read(paths[b] for b in touched if b in paths), batch)
+            (merged.withColumn("_bucket", bucket).repartition(len(touched), "_bucket")
+             .write.mode("errorifexists").partitionBy("_bucket").parquet(folder))
+            paths |= {b: f"{folder}/_bucket={b}" for b in touched}
+        rows = [(b, self.buckets, paths.get(b)) for b in range(self.buckets)]
+        self.record.commit(self.spark.createDataFrame(rows, "bucket int, buckets int, path string").coalesce(1), commit_key)

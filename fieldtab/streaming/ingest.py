@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtab.operators.dedup import SUBMITTED, UUID
-from fieldtab.plans.intake import merge_latest
+from fieldtab.plans.intake import upsert
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD, SurveySpec
 from fieldtab.session import run_path
-from fieldtab.sources.sinks import VersionedTable
+from fieldtab.sources.sinks import BucketedTable
 from fieldtab.streaming.sources import batch_key, export_glob, read_export_stream
 
 CURRENT_COLUMNS = [UUID, SUBMITTED, "zone", "eaid"]
@@ -20,7 +20,7 @@ def start_current_table(spark: SparkSession, source: str, spec: SurveySpec, tabl
                         available_now: bool = True):
     """Start a stream keeping one row per respondent: its latest submission.
 
-    Each micro-batch is merged into the versioned table under its batch id,
+    Each micro-batch is merged into the stored table under its batch id,
     so a batch replayed after a restart finds its commit and changes
     nothing. Repeated submission uuids are dropped inside the merge: a uuid
     seen before only repeats a row already competing for its key, so the
@@ -28,14 +28,12 @@ def start_current_table(spark: SparkSession, source: str, spec: SurveySpec, tabl
     submission. Late submissions still replace older ones because the merge
     compares (submitted_at, uuid).
     """
-    table = VersionedTable(spark, table_root)
+    table = BucketedTable(spark, table_root, spec.key)
     columns = [spec.key, *CURRENT_COLUMNS]
     stream = read_export_stream(spark, source, spec.table, files_per_trigger).select(*columns)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        key = batch_key(spark, checkpoint, batch_id)
-        if table.committed(key) is None:
-            table.commit(merge_latest(table.current(), batch, spec.key), key)
+        upsert(table, batch, batch_key(spark, checkpoint, batch_id))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -43,8 +41,8 @@ def start_current_table(spark: SparkSession, source: str, spec: SurveySpec, tabl
 
 
 def current_table(spark: SparkSession, table_root: str, spec: SurveySpec) -> DataFrame:
-    """The newest committed version of a current respondent table."""
-    current = VersionedTable(spark, table_root).current()
+    """A current respondent table as of its last merge."""
+    current = BucketedTable(spark, table_root, spec.key).current()
     if current is None:
         return spark.createDataFrame([], f"{spec.key} bigint, submission_uuid string, "
                                          "submitted_at timestamp_ntz, zone string, eaid string")

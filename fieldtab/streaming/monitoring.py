@@ -10,7 +10,7 @@ from fieldtab.operators.joins import join_on_keys
 from fieldtab.operators.sequences import gap_sessions
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD
 from fieldtab.session import run_path
-from fieldtab.sources.sinks import VersionedTable
+from fieldtab.sources.sinks import BucketedTable, VersionedTable
 from fieldtab.streaming.sources import batch_key, export_glob, read_export_stream
 
 LATE_AFTER_SECONDS = 14 * 86_400
@@ -83,21 +83,18 @@ def fieldwork_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_interview_log(spark: SparkSession, sources: dict[str, str], table_root: str,
                         checkpoint: str, files_per_trigger: int | None = None):
-    """Stream distinct interviews of both surveys into a versioned interview table.
+    """Stream distinct interviews of both surveys into a stored interview table.
 
     Repeats are dropped when a micro-batch is merged with the stored
     interviews, so the stream itself keeps no growing deduplication state.
     """
-    table = VersionedTable(spark, table_root)
+    table = BucketedTable(spark, table_root, UUID)
     stream = (submissions_stream(spark, sources, files_per_trigger)
               .select("survey", UUID, "enumerator", "interview_start", "interview_end"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        key = batch_key(spark, checkpoint, batch_id)
-        if table.committed(key) is None:
-            current = table.current()
-            rows = batch if current is None else current.unionByName(batch)
-            table.commit(rows.dropDuplicates(["survey", UUID]), key)
+        table.merge(batch, lambda stored, rows: (rows if stored is None else stored.unionByName(rows)).dropDuplicates(["survey", UUID]),
+                    batch_key(spark, checkpoint, batch_id))
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -127,4 +124,4 @@ def enumerator_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_path(spark, "enumerator_sessions")
     sources = {name: export_glob(data_dir, name) for name in ("households", "enterprises")}
     start_interview_log(spark, sources, f"{root}/interviews", f"{root}/checkpoint").awaitTermination()
-    return sessions_table(VersionedTable(spark, f"{root}/interviews").current())
+    return sessions_table(BucketedTable(spark, f"{root}/interviews", UUID).current())

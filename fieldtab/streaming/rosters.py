@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtab.plans.specs import HOUSEHOLD
 from fieldtab.session import run_path
-from fieldtab.sources.sinks import VersionedTable, write_table
+from fieldtab.sources.sinks import BucketedTable, write_table
 from fieldtab.streaming.ingest import current_table, keep_current_rows, start_current_table
 from fieldtab.streaming.sources import batch_key, export_glob, read_export_stream
 
@@ -16,23 +16,20 @@ ROSTERS = {"stoves": "hh_stoves", "appliances": "hh_appliances"}
 
 def start_roster_log(spark: SparkSession, source: str, name: str, table_root: str,
                      checkpoint: str, files_per_trigger: int | None = None):
-    """Stream roster rows, once per (parent_uuid, row_index), into a versioned table.
+    """Stream roster rows, once per (parent_uuid, row_index), into a stored table.
 
     Rows may arrive before their parent submission; they are kept here and
     filtered against the current households when the roster tables are built.
     Repeated rows are dropped when a micro-batch is merged with the stored
     rows, so the stream keeps no growing deduplication state.
     """
-    table = VersionedTable(spark, table_root)
+    table = BucketedTable(spark, table_root, "parent_uuid")
     keys = ["parent_uuid", "row_index"]
     stream = read_export_stream(spark, source, name, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        key = batch_key(spark, checkpoint, batch_id)
-        if table.committed(key) is None:
-            current = table.current()
-            rows = batch if current is None else current.unionByName(batch)
-            table.commit(rows.dropDuplicates(keys), key)
+        table.merge(batch, lambda stored, rows: (rows if stored is None else stored.unionByName(rows)).dropDuplicates(keys),
+                    batch_key(spark, checkpoint, batch_id))
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -43,7 +40,7 @@ def current_rosters(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     households = current_table(spark, f"{root}/households", HOUSEHOLD)
     out = {}
     for roster in ROSTERS:
-        rows = VersionedTable(spark, f"{root}/{roster}_rows").current()
+        rows = BucketedTable(spark, f"{root}/{roster}_rows", "parent_uuid").current()
         if rows is not None:
             out[roster] = keep_current_rows(rows, households)
     return out
