@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldtab.functions.numeric import finite
 from fieldtab.functions.text import extract_pattern
 from fieldtab.operators.dedup import distinct_children
 from fieldtab.operators.joins import choice_list, join_on_keys
 from fieldtab.operators.reshape import dummy_suffix, select_by_pattern, unpivot
-from fieldtab.operators.stats import materialize, mean_strict
+from fieldtab.operators.stats import count_share, materialize, mean_strict
+from fieldtab.plans.hours import DONT_KNOW_HOURS
 from fieldtab.plans.respondents import kept
 from fieldtab.plans.specs import APPLIANCE_SHORT_NAMES, ENTERPRISE, HOUSEHOLD, SurveySpec
 from fieldtab.session import run_path
@@ -202,3 +204,28 @@ def appliance_energy_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy_by_type_table(kept(spark, data_dir, HOUSEHOLD),
                                 read_export(spark, data_dir, "hh_appliances"),
                                 read_export(spark, data_dir, "choice_lists"))
+
+
+# Least daily hours of supply and watt-hours of use of the tiers of electricity access, from tier 1 up.
+ACCESS_TIERS = [(4, 12), (4, 200), (8, 1000), (16, 3400), (23, 8200)]
+WATT_HOUR_SLACK = 1e-6
+
+
+def grid_supply_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid-connected households per zone and tier of electricity access, by hours of supply and appliance use.
+
+    A household is in the highest tier whose two limits it reaches, or in none (0). The tier is missing if its
+    hours or its use are unknown.
+    """
+    rows = distinct_children(read_export(spark, data_dir, "hh_appliances"), "parent_uuid", ["row_index"])
+    used = F.col("q405_1") * F.col("q405_2") * F.col("q405_3")
+    per_submission = rows.withColumn("used", used).where(finite("used")).groupBy(
+        F.col("parent_uuid").alias("submission_uuid")).agg(F.sum("used").alias("watt_hours"))
+    connected = (kept(spark, data_dir, HOUSEHOLD).where("q301__1 = 1").select("submission_uuid", "zone", F.col("q307_3").alias("hours"))
+                 .join(per_submission, "submission_uuid", "left"))
+    tier = F.lit(0)
+    for number, (hours, watt_hours) in enumerate(ACCESS_TIERS, 1):
+        tier = F.when((F.col("hours") >= hours) & (F.col("watt_hours") > watt_hours - WATT_HOUR_SLACK), number).otherwise(tier)
+    known = finite("hours") & (F.col("hours") != DONT_KNOW_HOURS) & F.col("watt_hours").isNotNull()
+    counts = connected.groupBy("zone", F.when(known, tier).alias("tier")).agg(F.count(F.lit(1)).alias("households"))
+    return count_share(counts, ["zone"], "households", "share")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtab.functions.numeric import finite
-from fieldtab.operators.joins import attach_dimension, join_on_keys
+from fieldtab.functions.text import code_text
+from fieldtab.operators.joins import attach_dimension, decode_labels, join_on_keys
 from fieldtab.operators.reshape import stack_surveys
 from fieldtab.operators.stats import ecdf, exact_median, histogram
 from fieldtab.plans.respondents import kept
@@ -125,3 +126,19 @@ def spending_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("q218").alias("value"))
     out = join_on_keys(deciles, counts, ["zone", "strata"], "inner")
     return out.select("zone", "strata", "decile", "value", "n")
+
+
+def supply_hours_by_primary_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily grid hours per zone by the household's primary electricity source, the don't-know sentinel left out.
+
+    Shows whether households that rank the grid first also get more of it. An unknown source is a group of its own.
+    """
+    households = kept(spark, data_dir, HOUSEHOLD).select("zone", "q302", F.col("q307_3").alias("hours"))
+    sourced = decode_labels(households, code_text("q302"), read_export(spark, data_dir, "choice_lists"), "household", "eleclist", "source")
+    counted = finite("hours") & (F.col("hours") != DONT_KNOW_HOURS)
+    keys = ["zone", "source"]
+    summary = sourced.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("households"), F.count(F.when(counted, 1)).alias("answered"),
+        F.avg(F.when(counted, F.col("hours"))).alias("mean"))
+    medians = exact_median(sourced.where(counted), keys, "hours")
+    return join_on_keys(summary, medians, keys, "left").select(*keys, "households", "answered", "mean", "median")

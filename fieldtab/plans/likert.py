@@ -14,7 +14,7 @@ from fieldtab.functions.choice import membership
 from fieldtab.functions.text import code_text
 from fieldtab.operators.joins import decode_labels
 from fieldtab.operators.reshape import unpivot
-from fieldtab.plans.respondents import kept
+from fieldtab.plans.respondents import kept, with_strata
 from fieldtab.plans.specs import AGREE_LABELS, ENTERPRISE, HOUSEHOLD, SurveySpec
 from fieldtab.session import run_path
 from fieldtab.sources.readers import read_export
@@ -114,3 +114,15 @@ def likert_by_grid_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household agreement with each statement, split by own grid connection."""
     return grid_split_table(kept(spark, data_dir, HOUSEHOLD),
                             read_export(spark, data_dir, "choice_lists"), HOUSEHOLD)
+
+
+def likert_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Household agreement with each statement per zone and sampling stratum, with the households behind each share.
+
+    Households outside the four known strata form a group with a missing stratum.
+    """
+    households = with_strata(kept(spark, data_dir, HOUSEHOLD), read_export(spark, data_dir, "enum_areas"), keep_urca=False)
+    counts = code_counts(households, read_export(spark, data_dir, "choice_lists"), HOUSEHOLD, ["zone", "strata"])
+    out = counts.groupBy("zone", "strata", "item").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("agree"), F.col("n")).otherwise(0)).alias("agree"))
+    return out.select("zone", "strata", "item", "n", "agree", (F.col("agree") / F.col("n")).alias("prop"))

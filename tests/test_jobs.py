@@ -9,8 +9,9 @@ from fieldtab.operators.joins import join_blocks
 from fieldtab.plans import batch, fieldwork, models, supply
 from fieldtab.plans.respondents import kept
 from fieldtab.plans.specs import HOUSEHOLD
-from fieldtab.session import work_root
+from fieldtab.session import published_path, work_root
 from fieldtab.sources.readers import read_export
+from fieldtab.sources.sinks import Releases
 
 
 def _latest_run(spark, *parts):
@@ -46,8 +47,7 @@ def test_household_clusters_assign_every_kept_household_once(spark, odd):
 def test_batch_writes_the_same_reports_as_the_single_jobs(spark, odd):
     summary = {(r["kind"], r["name"], r["zone"]): r["rows"]
                for r in batch.survey_report_batch(spark, odd).collect()}
-    root = _latest_run(spark, "survey_report")
-    written = spark.read.parquet(f"{root}/household_supply_ranks")
+    written = Releases(spark, published_path(spark, "survey_report")).read("household_supply_ranks")
     single = supply.household_supply_ranks(spark, odd)
     assert sorted(map(tuple, written.select(*single.columns).collect())) == \
         sorted(map(tuple, single.collect()))
