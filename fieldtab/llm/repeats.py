@@ -1,6 +1,6 @@
 """Removing long passages that an earlier document already has, with suffix arrays.
 
-Two texts that share a string of 50 bytes also share the smallest hash of its 20-byte strings. That value
+Two texts that share a string of 50 bytes also share the smallest hash of its 16-byte strings. That value
 deals out the work: a text is cut into pieces whose 50-byte strings have the same smallest hash,
 pieces that no other document can share are left out early, and equal pieces are counted as one. The
 remaining pieces are gathered in shards. Each shard sorts the suffixes of its pieces by Larsson-Sadakane
@@ -11,6 +11,7 @@ are matched to a shard's results by a sorted search on the piece.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldtab.llm.cells import whole_groups
 from fieldtab.llm.tables import table
 
 LENGTH = 50
 GRAM = 8
 #: Length of the strings whose smallest hash deals out the work: long enough to be rare by chance.
-KEY_BYTES = 20
+KEY_BYTES = 2 * GRAM
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -47,12 +47,12 @@ def pieces_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     n, x = len(data) - KEY_BYTES + 1, grams(data)
-    x = x[:n] * np.uint64(0x9E3779B97F4A7C15) + mixed(x[GRAM:GRAM + n]) + mixed(x[KEY_BYTES - GRAM:][:n] ^ np.uint64(0xA5A5))
-    x = mixed(x)
-    for width in (1, 2, 4, 8):
-        x = np.minimum(x[:-width], x[width:])
-    span = LENGTH - KEY_BYTES + 1 - 16
-    x = np.minimum(x[:-span], x[span:])
+    x = mixed(x[:n] * np.uint64(0x9E3779B97F4A7C15) + mixed(x[KEY_BYTES - GRAM:][:n] ^ np.uint64(0xA5A5)))
+    width, window = 1, LENGTH - KEY_BYTES + 1
+    while 2 * width <= window:
+        x, width = np.minimum(x[:-width], x[width:]), 2 * width
+    if width < window:
+        x = np.minimum(x[:width - window], x[window - width:])
     first = np.flatnonzero(np.concatenate([[True], x[1:] != x[:-1]]))
     return x[first].view(np.int64), first, np.append(first[1:], len(x)) - 1
 
@@ -142,8 +142,75 @@ def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8"), np.uint8)
 
 
+def batch_keys(doc_ids: np.ndarray, texts: pd.Series) -> pd.DataFrame:
+    """The keys of a batch of documents, each with how it is to be compared with other batches.
+
+    If several documents of the batch have a key, it is known to be shared. Only its smallest and its greatest document
+    (``part`` 0) then tell other batches; the rest have parts of their own. So even the most frequent
+    line sends two rows per batch to the task that compares it.
+    """
+    found = [np.unique(pieces_of(as_bytes(t))[0]) for t in texts]
+    keys = np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64)
+    ids = np.repeat(doc_ids, [len(f) for f in found])
+    order = np.lexsort((ids, keys))
+    changes = keys[order][1:] != keys[order][:-1]
+    between = ~(np.append(True, changes) | np.append(changes, True))[:len(keys)]
+    part = np.zeros(len(keys), np.int64)
+    part[order[between]] = 1 + np.flatnonzero(between)
+    return pd.DataFrame({"key": keys, "doc_id": ids, "part": part})
+
+
+def strings_of(pieces: list[bytes], least: list[np.ndarray]) -> tuple[list[bytes], list[int]]:
+    """The 50-byte strings of some pieces in order, with the smallest document that has each."""
+    owners: dict[bytes, int] = {}
+    for piece, own in zip(pieces, least):
+        for at, owner in enumerate(own.tolist()):
+            string = piece[at:at + LENGTH]
+            owners[string] = min(owner, owners.get(string, owner))
+    strings = sorted(owners)
+    return strings, [owners[s] for s in strings]
+
+
+def merge_shard(pieces: list[bytes], least: list[np.ndarray], shard: tuple[list[bytes], list[int]]) -> None:
+    """Lower ``least`` to the owners that an earlier shard knows, found by binary search."""
+    strings, owners = shard
+    for piece, own in zip(pieces, least):
+        for at in range(len(own)):
+            string = piece[at:at + LENGTH]
+            place = bisect_left(strings, string)
+            if place < len(strings) and strings[place] == string:
+                own[at] = min(own[at], owners[place])
+
+
+def earliest_owners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per piece that loses something, the byte runs that a smaller document has; pieces come sorted by ``key`` and ``first``.
+
+    Every batch is a shard with a suffix array of its own. Where a key goes on from one shard to the next, the later
+    shard searches the earlier ones; these need nothing in return, as their documents are smaller.
+    """
+    key, shards = None, []
+    for batch in batches:
+        keys, pieces, owners = batch["key"].to_numpy(), list(batch["piece"]), batch["first"].to_numpy()
+        if not len(keys):
+            continue
+        least = earliest_owner(pieces, owners)
+        if keys[0] != key:
+            shards = []
+        own = int(np.searchsorted(keys, keys[0], "right"))
+        for shard in shards:
+            merge_shard(pieces[:own], least[:own], shard)
+        found = batch[["same", "check", "first"]].assign(runs=[runs(m < own) for m, own in zip(least, owners)])
+        yield found[(batch["last"] > owners) | (found["runs"].str.len() > 0)]
+        if keys[-1] != keys[0]:
+            shards = []
+        key, last = keys[-1], int(np.searchsorted(keys, keys[-1]))
+        shards.append(strings_of(pieces[last:], least[last:]))
+
+
 def removed_runs(docs: DataFrame) -> DataFrame:
-    """Per document id: ``removed``, a list of text hashes with the byte runs that a smaller id already has.
+    """Per document id: ``removed``, a list of text numbers with the byte runs that a smaller id already has.
+
+    ``docs`` has ``doc_id``, ``text`` and ``nth``, which tells the texts of a repeated id apart.
 
     The pieces are cut twice, once to be compared and once to be matched to the result. Both times Spark
     reads the same shuffled texts, which takes less disk than storing the overlapping pieces.
@@ -151,9 +218,7 @@ def removed_runs(docs: DataFrame) -> DataFrame:
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(pieces_of(as_bytes(t))[0]) for t in batch["text"]]
-            yield pd.DataFrame({"key": np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64),
-                                "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f) for f in found])})
+            yield batch_keys(batch["doc_id"].to_numpy(np.int64), batch["text"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -171,39 +236,38 @@ def removed_runs(docs: DataFrame) -> DataFrame:
                     rows = np.concatenate(found["row"])
                     yield pd.DataFrame({
                         "key": np.concatenate(found["key"]), "doc_id": batch["doc_id"].to_numpy()[rows],
-                        "text_key": batch["text_key"].to_numpy()[rows], "start": np.concatenate(found["start"]),
+                        "nth": batch["nth"].to_numpy()[rows], "start": np.concatenate(found["start"]),
                         "piece": found["piece"]})
                     found = {name: [] for name in found}
 
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in whole_groups(batches, ["key"]):
-            owners = batch["first"].to_numpy()
-            least = earliest_owner(list(batch["piece"]), owners)
-            yield pd.DataFrame({"key": batch["key"], "same": batch["same"], "first": owners,
-                                "runs": [runs(m < own) for m, own in zip(least, owners)]})
-
-    same_key = Window.partitionBy("key")
-    shared = (docs.select("doc_id", "text").mapInPandas(keys, "key long, doc_id long")
-              .withColumn("low", F.min("doc_id").over(same_key)).withColumn("high", F.max("doc_id").over(same_key))
-              .where("low < high").groupBy("doc_id").agg(F.collect_list("key").alias("shared")))
-    pieces = docs.join(shared, "doc_id").select("doc_id", "text_key", "text", "shared").mapInPandas(
-        cut, "key long, doc_id long, text_key long, start long, piece binary")
-    same = F.xxhash64("piece").alias("same")
-    distinct = pieces.groupBy("key", "piece").agg(F.min("doc_id").alias("first"))
-    matched = distinct.repartition("key").sortWithinPartitions("key").select("*", same).mapInPandas(
-        match, "key long, same long, first long, runs array<array<long>>")
+    def cut_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in cut(batches):
+            yield part.groupby(["key", "piece"], sort=False)["doc_id"].agg(first="min", last="max").reset_index()
+
+    same_key = Window.partitionBy("key", "part")
+    shared = (docs.select("doc_id", "text").mapInPandas(keys, "key long, doc_id long, part long")
+              .withColumns({"low": F.min("doc_id").over(same_key), "high": F.max("doc_id").over(same_key)})
+              .where("part > 0 OR low < high").groupBy("doc_id").agg(F.collect_list("key").alias("shared")))
+    texts = docs.join(shared, "doc_id").select("doc_id", "nth", "text", "shared")
+    same = [F.xxhash64("piece").alias("same"), F.hash("piece").alias("check")]  # 96 bits tell pieces apart
+    distinct = (texts.mapInPandas(cut_once, "key long, piece binary, first long, last long").repartition("key")
+                .groupBy("key", "piece").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    matched = distinct.sortWithinPartitions("key", "first").select("*", *same).mapInPandas(
+        earliest_owners, "same long, check int, first long, runs array<array<long>>")
     whole = F.array(F.array(F.col("start"), F.col("start") + F.col("size")))
     inner = F.transform("runs", lambda r: F.transform(r, lambda x: x + F.col("start")))
-    return (pieces.select("key", same, "doc_id", "text_key", "start", F.octet_length("piece").cast("long").alias("size"))
-            .join(matched, ["key", "same"])
+    pieces = texts.mapInPandas(cut, "key long, doc_id long, nth long, start long, piece binary")
+    return (pieces.select(*same, "doc_id", "nth", "start", F.octet_length("piece").cast("long").alias("size"))
+            .join(matched, ["same", "check"])
             .withColumn("runs", F.when(F.col("doc_id") > F.col("first"), whole).otherwise(inner)).where(F.size("runs") > 0)
-            .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "runs")).alias("removed")))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("nth", "runs")).alias("removed")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``kept`` (remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
-    Null texts count as empty. Rows without an id keep their text and take none from others. Rows that
+    A text of 50 bytes or more that a smaller id has in full goes entirely, so only the first of equal texts is
+    compared. Null texts count as empty. Rows without an id keep their text and take none from others. Rows that
     repeat an id take nothing from each other.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -223,10 +287,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     known, unknown = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
-    own = F.filter("removed", lambda r: r["text_key"] == F.col("text_key"))
-    found = known.join(removed_runs(known), "doc_id", "left").select(
-        "doc_id", "text", F.flatten(F.transform(own, lambda r: r["runs"])).alias("runs"))
-    return found.unionByName(unknown.select("doc_id", "text", F.lit(None).cast("array<array<long>>").alias("runs"))).select(
+    no_runs = F.lit(None).cast("array<array<long>>").alias("runs")
+    # Equal texts are told by two hashes and their length.
+    same_text = F.struct("text_key", F.xxhash64(F.lit(1), "text"), F.octet_length("text")).alias("same_text")
+    first_texts = (known.groupBy(same_text).agg(F.min("doc_id").alias("doc_id"))
+                   .groupBy("doc_id").agg(F.sort_array(F.collect_list("same_text.text_key")).alias("first_texts")))
+    # Which of its id's texts a row has; 0 if a smaller id has the whole text.
+    marked = known.join(first_texts, "doc_id", "left").withColumn(
+        "nth", F.coalesce(F.array_position("first_texts", F.col("text_key")), F.lit(0).cast("long")))
+    own = F.filter("removed", lambda r: r["nth"] == F.col("nth"))
+    size = F.octet_length("text").cast("long")
+    runs_of = F.when(F.col("nth") > 0, F.flatten(F.transform(own, lambda r: r["runs"]))).when(
+        size >= LENGTH, F.array(F.array(F.lit(0).cast("long"), size)))
+    found = marked.join(removed_runs(marked.where("nth > 0").select("doc_id", "text", "nth")), "doc_id", "left").select(
+        "doc_id", "text", runs_of.alias("runs"))
+    return found.unionByName(unknown.select("doc_id", "text", no_runs)).select(
         "doc_id", remove("text", "runs").alias("r")).select("doc_id", "r.*")
 
 
