@@ -21,7 +21,7 @@ def split_tokens(s, sep: str = " ") -> Column:
 def integer_tokens(s, sep: str = " ") -> Column:
     """The integer tokens of a packed answer as ints; empty and non-integer tokens dropped."""
     tokens = F.filter(split_tokens(s, sep), lambda t: t.rlike(INTEGER_TOKEN))
-    return F.filter(F.transform(tokens, lambda t: t.try_cast("int")), lambda v: v.isNotNull())
+    return F.filter(F.transform(tokens, lambda t: lenient_cast(t, "int")), lambda v: v.isNotNull())
 
 
 def sort_codes(s, sep: str = " ") -> Column:

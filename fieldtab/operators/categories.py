@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtab.operators.joins import choice_list
+from fieldtab.operators.joins import choice_list, join_on_keys
 
 
 def _col(c) -> Column:
@@ -33,7 +33,7 @@ def levels_from_table(df: DataFrame, label: str, choices: DataFrame, survey: str
                       list_name: str, rank_as: str = "level_rank") -> DataFrame:
     """Order a label column by its choice list's sheet order (broadcast lookup of position)."""
     side = F.broadcast(choice_list(choices, survey, list_name)
-                       .select(F.col("label").alias("_lvl"), F.col("position").alias(rank_as))
+                       .select(F.col("label").alias("_lvl"), F.col("position").cast("int").alias(rank_as))
                        .dropDuplicates(["_lvl"]))
     return df.join(side, df[label] == side["_lvl"], "left").drop("_lvl")
 
@@ -65,7 +65,7 @@ def reorder_levels(df: DataFrame, category: str, measure: str, rank_as: str,
     order = F.col("_med").desc_nulls_last() if descending else F.col("_med").asc_nulls_last()
     ranked = med.select(category, F.row_number().over(
         Window.orderBy(order, F.col(category).asc_nulls_last())).alias(rank_as))
-    return df.join(ranked, category, "left")
+    return join_on_keys(df, ranked, [category], "left")
 
 
 def report_sections(df: DataFrame, section_from: str, order: list[Column],

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtab.functions.text import code_text
+from fieldtab.operators.domains import spread_domain
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -81,21 +82,33 @@ def decode_int_codes(df: DataFrame, columns: dict[str, str], choices: DataFrame,
     return df
 
 
-def transfer_attribute(target: DataFrame, source: DataFrame, key: str, attr: str) -> DataFrame:
+def join_frequent_keys(df: DataFrame, side: DataFrame, key: str, row_id: str, copies: int = 16) -> DataFrame:
+    """Left-join a table with one row per ``key`` when a few keys hold a large share of ``df``.
+
+    Rows of a key are dealt over ``copies`` tasks by a hash of ``row_id``, and each task gets the key's row of the
+    small side. If Spark finds that side small enough to broadcast, nothing is shuffled at all.
+    """
+    copied = side.select(F.col(key).alias("_side_key"), *[c for c in side.columns if c != key],
+                         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_copy"))
+    own = F.pmod(F.xxhash64(df[row_id]), F.lit(copies))
+    return df.join(copied, (df[key] == copied["_side_key"]) & (own == copied["_copy"]), "left").drop("_side_key", "_copy")
+
+
+def transfer_attribute(target: DataFrame, source: DataFrame, key: str, attr: str, row_id: str) -> DataFrame:
     """Copy a per-key attribute from another table; fails when a key carries two values.
 
     The source is reduced to one row per key first, so the join never
-    repeats or drops target rows.
+    repeats or drops target rows. ``row_id`` tells the target's rows apart.
     """
     values = (source.where(F.col(attr).isNotNull()).groupBy(key)
               .agg(F.min(attr).alias("_lo"), F.max(attr).alias("_hi")))
     checked = values.select(
-        F.col(key).alias("_src_key"),
+        key,
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
         .otherwise(F.raise_error(F.concat(F.lit(f"conflicting {attr} for {key} "),
                                           F.col(key).cast("string"))))
         .cast("double").alias(attr))
-    return target.join(checked, target[key] == checked["_src_key"], "left").drop("_src_key")
+    return join_frequent_keys(target, checked, key, row_id)
 
 
 def attach_parent(roster: DataFrame, parent: DataFrame, roster_key: str, parent_key: str,
@@ -118,6 +131,5 @@ def complete_with_domain(df: DataFrame, keys: list[str], category: str, domain:
     The domain is a short literal list (category levels), exploded onto the
     distinct key tuples, so no join against a second table is needed.
     """
-    grid = (df.select(*keys).distinct()
-            .withColumn(category, F.explode(F.array(*[F.lit(v) for v in domain]))))
+    grid = spread_domain(df.select(*keys).distinct(), category, domain)
     return join_on_keys(grid, df, [*keys, category], "left").fillna(fill)

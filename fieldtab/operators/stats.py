@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtab.functions.numeric import safe_ratio
 from fieldtab.operators.joins import join_on_keys
 
 
@@ -43,7 +44,7 @@ def mean_strict(x) -> Column:
 
 def indicator_share(flag) -> Column:
     """Share of rows with a 0/1 flag set, over all rows."""
-    return F.try_divide(F.sum(_col(flag)).cast("double"), F.count(F.lit(1)).cast("double"))
+    return safe_ratio(F.sum(_col(flag)), F.count(F.lit(1)))
 
 
 def group_count(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
@@ -70,14 +71,13 @@ def group_any_flag(df: DataFrame, keys: list[str], condition: Column, name: str)
 def count_share(df: DataFrame, by: list[str], count_col: str = "n", name: str = "prop") -> DataFrame:
     """Each aggregated row's count over its group's total (run on aggregated rows)."""
     w = Window.partitionBy(*by)
-    return df.withColumn(name, F.try_divide(F.col(count_col).cast("double"),
-                                            F.sum(count_col).over(w).cast("double")))
+    return df.withColumn(name, safe_ratio(count_col, F.sum(count_col).over(w)))
 
 
 def measure_share(df: DataFrame, by: list[str], measure: str, name: str = "prop") -> DataFrame:
     """Each row's part of its group's total of non-missing values (small groups only)."""
     w = Window.partitionBy(*by)
-    return df.withColumn(name, F.try_divide(F.col(measure), F.sum(measure).over(w)))
+    return df.withColumn(name, safe_ratio(measure, F.sum(measure).over(w)))
 
 
 def strict_max_over(x, w) -> Column:

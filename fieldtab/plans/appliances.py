@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtab.functions.numeric import finite
 from fieldtab.functions.text import extract_pattern
+from fieldtab.operators.categories import reorder_levels
 from fieldtab.operators.dedup import distinct_children
 from fieldtab.operators.joins import choice_list, join_on_keys
 from fieldtab.operators.reshape import dummy_suffix, select_by_pattern, unpivot
@@ -99,13 +100,9 @@ def rank_appliances(props: DataFrame) -> DataFrame:
     """
     props = materialize(props)
     first_zone = props.select(F.min("zone")).scalar()
-    med = (props.where(F.col("zone") == first_zone).groupBy("appliance")
-           .agg(F.when(F.count("prop") == F.count(F.lit(1)), F.median("prop")).alias("_median")))
-    names = props.select("appliance").distinct()
-    ranked = join_on_keys(names, med, ["appliance"], "left").select(
-        "appliance", F.row_number().over(Window.orderBy(
-            F.col("_median").desc_nulls_last(), F.col("appliance").asc_nulls_last()))
-        .cast("int").alias("appliance_rank"))
+    shown_first = props.where(F.col("zone") == first_zone).select("appliance", "prop")
+    every = join_on_keys(props.select("appliance").distinct(), shown_first, ["appliance"], "left")
+    ranked = reorder_levels(every, "appliance", "prop", "appliance_rank").select("appliance", "appliance_rank").distinct()
     return join_on_keys(props, ranked, ["appliance"], "left")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from fieldtab.operators.dedup import SUBMITTED, UUID
-from fieldtab.operators.joins import attach_dimension, join_on_keys
+from fieldtab.operators.joins import attach_dimension, join_frequent_keys, join_on_keys
 from fieldtab.operators.matching import best_matches
 from fieldtab.operators.stats import exact_median
 from fieldtab.plans.respondents import grid_condition, kept, with_strata
@@ -79,8 +79,7 @@ def gps_outliers_table(hh: DataFrame) -> DataFrame:
     lon = exact_median(located, ["eaid"], "gps_longitude", "center_longitude")
     sizes = located.groupBy("eaid").agg(F.count(F.lit(1)).alias("_n"))
     centres = join_on_keys(join_on_keys(sizes.where(F.col("_n") >= 3), lat, ["eaid"]), lon, ["eaid"])
-    out = join_on_keys(located.select("hhid", "eaid", "gps_latitude", "gps_longitude"),
-                       centres, ["eaid"], "inner")
+    out = join_frequent_keys(located.select("hhid", "eaid", "gps_latitude", "gps_longitude"), centres, "eaid", "hhid")
     dist = great_circle_km(F.col("gps_latitude"), F.col("gps_longitude"),
                            F.col("center_latitude"), F.col("center_longitude"))
     return (out.withColumn("distance_km", dist).where(F.col("distance_km") > GPS_OUTLIER_KM)

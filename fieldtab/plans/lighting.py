@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtab.functions.numeric import format_percent
-from fieldtab.operators.domains import domain_values, spread_domain
+from fieldtab.operators.domains import domain_values
 from fieldtab.operators.categories import first_n_choices, levels_from_table, lump_levels
-from fieldtab.operators.joins import decode_labels, join_on_keys
+from fieldtab.operators.joins import complete_with_domain, decode_labels, join_on_keys
 from fieldtab.operators.reshape import explode_multiselect
-from fieldtab.operators.stats import materialize
+from fieldtab.operators.stats import materialize, sum_columns
 from fieldtab.plans.respondents import grid_condition, kept
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD, SurveySpec
 from fieldtab.session import run_path
@@ -55,11 +55,10 @@ def shares_from_stats(stats: DataFrame) -> DataFrame:
     The zone x label grid is spread from the labels seen, a set no larger
     than the choice list plus the missing label.
     """
-    per_label = stats.groupBy("zone", "label").agg(F.sum("mentions").alias("mentions"),
-                                                   F.sum("selectors").alias("selectors"))
+    per_label = sum_columns(stats, ["zone", "label"], ["mentions", "selectors"])
+    complete = complete_with_domain(per_label, ["zone"], "label", domain_values(stats, "label"), {"mentions": 0, "selectors": 0})
     zones = stats.groupBy("zone").agg(F.sum("firsts").alias("respondents"))
-    grid = spread_domain(zones, "label", domain_values(stats, "label"))
-    out = join_on_keys(grid, per_label, ["zone", "label"], "left").fillna({"mentions": 0, "selectors": 0})
+    out = join_on_keys(complete, zones, ["zone"])
     share = F.col("mentions") / (F.col("respondents") - F.col("selectors") + F.col("mentions"))
     return out.select("zone", "label", "mentions", "selectors", "respondents",
                       share.alias("share"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtab.functions.choice import any_true
+from fieldtab.functions.choice import any_true, if_else
 from fieldtab.operators.categories import fixed_levels
 from fieldtab.operators.dedup import latest_per_key
-from fieldtab.operators.joins import attach_dimension, transfer_attribute
+from fieldtab.operators.joins import attach_dimension, join_frequent_keys, transfer_attribute
 from fieldtab.operators.stats import group_any_flag
 from fieldtab.plans.specs import ENTERPRISE, HOUSEHOLD, STRATA, SurveySpec
 from fieldtab.session import run_path
@@ -23,7 +23,7 @@ def kept(spark: SparkSession, data_dir: str, spec: SurveySpec) -> DataFrame:
 
 def head_age() -> F.Column:
     """Respondent's age when the respondent is the head, else the head's age; missing if unknown."""
-    return F.when(F.col("q104") == 1, F.col("q106")).when(F.col("q104").isNotNull(), F.col("q109"))
+    return if_else(F.col("q104") == 1, F.col("q106"), F.col("q109"))
 
 
 def grid_condition() -> F.Column:
@@ -56,8 +56,9 @@ def prepare_household_table(hh: DataFrame, frame: DataFrame) -> DataFrame:
 
 def prepare_enterprise_table(ent: DataFrame, hh: DataFrame, frame: DataFrame) -> DataFrame:
     """Kept enterprises with stratum and the EA weight of the household survey."""
-    out = with_strata(ent.select("entid", "zone", "eaid"), frame)
-    out = transfer_attribute(out, hh.select("eaid", "natweight"), "eaid", "natweight")
+    out = join_frequent_keys(ent.select("entid", "zone", "eaid"), frame.select("eaid", "urca_cat", "urca"), "eaid", "entid")
+    out = out.withColumn("strata", fixed_levels("urca_cat", STRATA)[0])
+    out = transfer_attribute(out, hh.select("eaid", "natweight"), "eaid", "natweight", "entid")
     return out.select("entid", "zone", "eaid", "strata", "urca", "natweight")
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from fieldtab.functions.numeric import format_percent
 from fieldtab.functions.text import contains_pattern, replace_first
-from fieldtab.operators.categories import relabel_levels
+from fieldtab.operators.categories import relabel_levels, report_sections
 from fieldtab.operators.dedup import distinct_children
 from fieldtab.operators.joins import attach_parent
 from fieldtab.operators.reshape import pivot
-from fieldtab.operators.stats import strict_max_over, top_k_per_group
+from fieldtab.operators.stats import count_share, group_count, label_group_max, measure_share, top_k_per_group
 from fieldtab.plans.respondents import kept
 from fieldtab.plans.specs import HOUSEHOLD, STOVE_DISPLAY
 from fieldtab.session import run_path
@@ -37,9 +37,8 @@ def used_stoves(roster: DataFrame, hh: DataFrame) -> DataFrame:
     """
     rows = distinct_children(roster, "parent_uuid", ["row_index"]).where(F.col("q502_1") > 0)
     rows = attach_parent(rows.drop("hhid"), hh, "parent_uuid", "submission_uuid", ["hhid", "zone"])
-    total = F.sum("q502_2").over(Window.partitionBy("hhid"))
-    return rows.select("hhid", "row_index", "zone", stove_name("q502").alias("stove"),
-                       F.try_divide(F.col("q502_2"), total).alias("prop"))
+    return measure_share(rows, ["hhid"], "q502_2").select(
+        "hhid", "row_index", "zone", stove_name("q502").alias("stove"), "prop")
 
 
 def top_two(stoves: DataFrame) -> DataFrame:
@@ -50,8 +49,7 @@ def top_two(stoves: DataFrame) -> DataFrame:
     """
     top = top_k_per_group(stoves, ["hhid"],
                           [F.col("prop").desc_nulls_last(), F.col("row_index").asc()], 2)
-    peak = strict_max_over("prop", Window.partitionBy("hhid"))
-    return top.withColumn("type", F.when(F.col("prop") == peak, F.lit("Pri")).otherwise(F.lit("Sec")))
+    return label_group_max(top, ["hhid"], "prop", "type", "Pri", "Sec")
 
 
 def rank_counts(typed: DataFrame) -> DataFrame:
@@ -74,23 +72,19 @@ def rank_counts(typed: DataFrame) -> DataFrame:
                    F.when(F.col("_first") & ~F.col("_has_sec"), pad("Sec")))
     padded = (flags.select(F.explode(rows).alias("_r")).where(F.col("_r").isNotNull())
               .select("_r.*"))
-    return padded.groupBy("zone", "type", "stove").agg(F.count(F.lit(1)).alias("n"))
+    return group_count(padded, ["zone", "type", "stove"])
 
 
 def stove_report(counts: DataFrame) -> DataFrame:
     """Per zone and shown stove: shares of primary and secondary stoves, one decimal."""
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("zone", "type"))
-    shares = counts.withColumn("share", format_percent(share, 1))
+    shares = count_share(counts, ["zone", "type"]).withColumn("share", format_percent("prop", 1))
     cleaned = replace_first("stove", " stove", "")
     display, rank = relabel_levels(cleaned, STOVE_DISPLAY)
     shown = (shares.withColumn("_display", display).withColumn("_rank", rank)
              .where(F.col("_display").isNotNull()))
     wide = pivot(shown, ["zone", "stove", "_display", "_rank"], "type", "share", ["Pri", "Sec"])
-    return wide.select(
-        "zone", F.col("_display").alias("stove"), F.col("Pri").alias("pri"),
-        F.col("Sec").alias("sec"),
-        F.row_number().over(Window.orderBy(F.col("zone").asc_nulls_last(), "_rank", "stove"))
-        .cast("int").alias("row_order"))
+    ordered = report_sections(wide, "zone", [F.col("zone").asc_nulls_last(), F.col("_rank"), F.col("stove")])
+    return ordered.select("zone", F.col("_display").alias("stove"), F.col("Pri").alias("pri"), F.col("Sec").alias("sec"), "row_order")
 
 
 def _stoves(spark, data_dir):

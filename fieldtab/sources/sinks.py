@@ -32,10 +32,10 @@ def write_report_table(df: DataFrame, path: str, order_by="row_order") -> DataFr
 def write_chart_data(df: DataFrame, path: str, facet: str) -> DataFrame:
     """Persist the numbers behind a figure, one folder per facet value, and read them back.
 
-    Rows are clustered by the facet before the write so each task writes to
-    few facet folders instead of every task writing a file per facet.
+    Rows are clustered by the facet before the write, so each task writes to few facet folders. A facet value with
+    more rows than suit one task is written by several.
     """
-    (df.repartition(facet).write.mode("errorifexists")
+    (df.hint("rebalance", F.col(facet)).write.mode("errorifexists")
      .partitionBy(facet).parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
