@@ -1,6 +1,6 @@
 """Removing long passages that an earlier document already has, with suffix arrays.
 
-Two texts that share a string of 50 bytes also share the smallest hash of its 16-byte strings. That value
+Two texts that share a string of 50 bytes also share the smallest hash of its 20-byte strings. That value
 deals out the work: a text is cut into pieces whose 50-byte strings have the same smallest hash,
 pieces that no other document can share are left out early, and equal pieces are counted as one. The
 remaining pieces are gathered in shards. Each shard sorts the suffixes of its pieces by Larsson-Sadakane
@@ -13,18 +13,20 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from fieldtab.llm.tables import table
 
 LENGTH = 50
 GRAM = 8
 #: Length of the strings whose smallest hash deals out the work: long enough to be rare by chance.
-KEY_BYTES = 2 * GRAM
+KEY_BYTES = 20
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -47,7 +49,8 @@ def pieces_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     n, x = len(data) - KEY_BYTES + 1, grams(data)
-    x = mixed(x[:n] * np.uint64(0x9E3779B97F4A7C15) + mixed(x[KEY_BYTES - GRAM:][:n] ^ np.uint64(0xA5A5)))
+    parts = [x[at:at + n] for at in (*range(0, KEY_BYTES - GRAM, GRAM), KEY_BYTES - GRAM)]
+    x = reduce(lambda key, part: mixed(key * np.uint64(0x9E3779B97F4A7C15) + part), parts)
     width, window = 1, LENGTH - KEY_BYTES + 1
     while 2 * width <= window:
         x, width = np.minimum(x[:-width], x[width:]), 2 * width
@@ -244,11 +247,30 @@ def removed_runs(docs: DataFrame) -> DataFrame:
         for part in cut(batches):
             yield part.groupby(["key", "piece"], sort=False)["doc_id"].agg(first="min", last="max").reset_index()
 
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in cut(batches):
+            same = np.array([xxh3_64_intdigest(piece) for piece in part["piece"]], np.uint64).view(np.int64)
+            smallest = part.groupby([part["key"], same], sort=False)["doc_id"].transform("min")
+            yield part[["key", "doc_id", "nth", "start"]].assign(
+                same=same, size=part["piece"].str.len(), part=np.where(part["doc_id"] > smallest, 1 + np.arange(len(part)), 0))
+
     same_key = Window.partitionBy("key", "part")
     shared = (docs.select("doc_id", "text").mapInPandas(keys, "key long, doc_id long, part long")
               .withColumns({"low": F.min("doc_id").over(same_key), "high": F.max("doc_id").over(same_key)})
               .where("part > 0 OR low < high").groupBy("doc_id").agg(F.collect_list("key").alias("shared")))
-    texts = docs.join(shared, "doc_id").select("doc_id", "nth", "text", "shared")
+    chosen = lambda keys: docs.join(keys, "doc_id").select("doc_id", "nth", "text", "shared")
+
+    # Most pieces with a key are equal, so their hashes settle them. Only the others are compared as texts.
+    settled = (chosen(shared).mapInPandas(hashed, "key long, doc_id long, nth long, start long, same long, size long, part long")
+               .withColumns({"low": F.min("same").over(same_key), "high": F.max("same").over(same_key), "first": F.min("doc_id").over(same_key)})
+               .withColumn("open", F.expr("part = 0 AND low < high")).where("open OR part > 0 OR doc_id > first")
+               .groupBy("doc_id").agg(F.collect_list(F.struct(
+                   F.when(F.col("open"), F.col("key")).alias("key"), "nth",
+                   F.when(~F.col("open"), F.array(F.array(F.col("start"), F.col("start") + F.col("size")))).alias("runs"))).alias("found"))
+               .select("doc_id", F.array_distinct(F.filter("found.key", lambda key: key.isNotNull())).alias("shared"),
+                       F.transform(F.filter("found", lambda f: f["runs"].isNotNull()), lambda f: F.struct(f["nth"].alias("nth"), f["runs"].alias("runs"))
+                                   ).alias("removed")))
+    texts = chosen(settled.where("size(shared) > 0").select("doc_id", "shared"))
     same = [F.xxhash64("piece").alias("same"), F.hash("piece").alias("check")]  # 96 bits tell pieces apart
     distinct = (texts.mapInPandas(cut_once, "key long, piece binary, first long, last long").repartition("key")
                 .groupBy("key", "piece").agg(F.min("first").alias("first"), F.max("last").alias("last")))
@@ -257,10 +279,12 @@ def removed_runs(docs: DataFrame) -> DataFrame:
     whole = F.array(F.array(F.col("start"), F.col("start") + F.col("size")))
     inner = F.transform("runs", lambda r: F.transform(r, lambda x: x + F.col("start")))
     pieces = texts.mapInPandas(cut, "key long, doc_id long, nth long, start long, piece binary")
-    return (pieces.select(*same, "doc_id", "nth", "start", F.octet_length("piece").cast("long").alias("size"))
-            .join(matched, ["same", "check"])
-            .withColumn("runs", F.when(F.col("doc_id") > F.col("first"), whole).otherwise(inner)).where(F.size("runs") > 0)
-            .groupBy("doc_id").agg(F.collect_list(F.struct("nth", "runs")).alias("removed")))
+    compared = (pieces.select(*same, "doc_id", "nth", "start", F.octet_length("piece").cast("long").alias("size"))
+                .join(matched, ["same", "check"])
+                .withColumn("runs", F.when(F.col("doc_id") > F.col("first"), whole).otherwise(inner)).where(F.size("runs") > 0)
+                .groupBy("doc_id").agg(F.collect_list(F.struct("nth", "runs")).alias("removed")))
+    return (settled.select("doc_id", "removed").unionByName(compared)
+            .groupBy("doc_id").agg(F.flatten(F.collect_list("removed")).alias("removed")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
