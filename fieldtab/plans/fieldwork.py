@@ -80,6 +80,7 @@ def gps_outliers_table(hh: DataFrame) -> DataFrame:
     sizes = located.groupBy("eaid").agg(F.count(F.lit(1)).alias("_n"))
     centres = join_on_keys(join_on_keys(sizes.where(F.col("_n") >= 3), lat, ["eaid"]), lon, ["eaid"])
     out = join_frequent_keys(located.select("hhid", "eaid", "gps_latitude", "gps_longitude"), centres, "eaid", "hhid")
+    out = out.where(F.col("center_latitude").isNotNull())
     dist = great_circle_km(F.col("gps_latitude"), F.col("gps_longitude"),
                            F.col("center_latitude"), F.col("center_longitude"))
     return (out.withColumn("distance_km", dist).where(F.col("distance_km") > GPS_OUTLIER_KM)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,24 +90,24 @@ def select_questions(codebooks_rows: list, survey: str, columns: list[str]) -> l
                   and r.name in columns)
 
 
-def unknown_codes(resp: DataFrame, key: str, questions: list[tuple], choices: DataFrame,
-                  survey: str) -> DataFrame:
-    """Per question and answer value not defined by its list: respondents giving it."""
-    parts = []
+def unknown_codes(resp: DataFrame, questions: list[tuple], choices: DataFrame, survey: str) -> DataFrame:
+    """Per question and answer value not defined by its list: respondents giving it.
+
+    ``resp`` has one row per respondent. All questions of a row become one array of answers, so the
+    table is read once and reduced to counts per value before they are looked up in the lists.
+    """
+    answers = []
     for name, qtype, list_name in questions:
-        if qtype == "select_one":
-            values = F.array(code_text(name))
-        else:
-            values = split_tokens(name)
-        parts.append(resp.select(key, F.lit(name).alias("question"), F.lit(list_name).alias("list_name"),
-                                 F.explode(values).alias("value")))
-    long = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("value").isNotNull())
+        values = F.array(code_text(name)) if qtype == "select_one" else split_tokens(name)
+        given = F.coalesce(F.array_distinct(values), F.array().cast("array<string>"))
+        answers.append(F.transform(given, lambda value: F.struct(
+            F.lit(name).alias("question"), F.lit(list_name).alias("list_name"), value.alias("value"))))
+    counts = (resp.select(F.inline(F.flatten(F.array(*answers)))).where(F.col("value").isNotNull())
+              .groupBy("question", "list_name", "value").agg(F.count(F.lit(1)).alias("respondents")))
     listed = F.broadcast(choices.where(F.col("survey") == survey)
                          .select("list_name", F.col("name").alias("value")).distinct())
-    unknown = long.join(listed, ["list_name", "value"], "left_anti")
-    per_resp = unknown.select(key, "question", "value").distinct()
-    return per_resp.groupBy("question", "value").agg(F.count(F.lit(1)).alias("respondents")) \
-        .select(F.lit(survey).alias("survey"), "question", "value", "respondents")
+    return counts.join(listed, ["list_name", "value"], "left_anti").select(
+        F.lit(survey).alias("survey"), "question", "value", "respondents")
 
 
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +119,7 @@ def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for spec in (HOUSEHOLD, ENTERPRISE):
         resp = kept(spark, data_dir, spec)
         questions = select_questions(book, spec.survey, resp.columns)
-        parts.append(unknown_codes(resp, spec.key, questions, choices, spec.survey))
+        parts.append(unknown_codes(resp, questions, choices, spec.survey))
     report = parts[0].unionByName(parts[1])
     return write_table(report, run_path(spark, "unknown_code_report"))
 
