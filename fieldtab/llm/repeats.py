@@ -229,7 +229,7 @@ def removed_runs(docs: DataFrame) -> DataFrame:
             for row, (text, shared) in enumerate(zip(batch["text"], batch["shared"])):
                 data = as_bytes(text)
                 key, first, last = pieces_of(data)
-                chosen = np.flatnonzero(np.isin(key, np.asarray(shared)))
+                chosen = np.flatnonzero(np.isin(key.astype(np.int32), np.asarray(shared, np.int32)))
                 raw = data.tobytes()
                 found["key"].append(key[chosen])
                 found["row"].append(np.full(len(chosen), row))
@@ -249,15 +249,18 @@ def removed_runs(docs: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in cut(batches):
-            same = np.array([xxh3_64_intdigest(piece) for piece in part["piece"]], np.uint64).view(np.int64)
+            # With the key, 48 bits tell the few different pieces of a key apart.
+            same = np.array([xxh3_64_intdigest(piece) >> 16 for piece in part["piece"]], np.int64)
             smallest = part.groupby([part["key"], same], sort=False)["doc_id"].transform("min")
             yield part[["key", "doc_id", "nth", "start"]].assign(
                 same=same, size=part["piece"].str.len(), part=np.where(part["doc_id"] > smallest, 1 + np.arange(len(part)), 0))
 
     same_key = Window.partitionBy("key", "part")
+    # Half a key is enough to find a document's pieces again; a piece chosen by mistake shares nothing and stays.
+    half_key = F.shiftright(F.shiftleft("key", 32), 32).cast("int")
     shared = (docs.select("doc_id", "text").mapInPandas(keys, "key long, doc_id long, part long")
               .withColumns({"low": F.min("doc_id").over(same_key), "high": F.max("doc_id").over(same_key)})
-              .where("part > 0 OR low < high").groupBy("doc_id").agg(F.collect_list("key").alias("shared")))
+              .where("part > 0 OR low < high").groupBy("doc_id").agg(F.collect_list(half_key).alias("shared")))
     chosen = lambda keys: docs.join(keys, "doc_id").select("doc_id", "nth", "text", "shared")
 
     # Most pieces with a key are equal, so their hashes settle them. Only the others are compared as texts.
@@ -265,7 +268,7 @@ def removed_runs(docs: DataFrame) -> DataFrame:
                .withColumns({"low": F.min("same").over(same_key), "high": F.max("same").over(same_key), "first": F.min("doc_id").over(same_key)})
                .withColumn("open", F.expr("part = 0 AND low < high")).where("open OR part > 0 OR doc_id > first")
                .groupBy("doc_id").agg(F.collect_list(F.struct(
-                   F.when(F.col("open"), F.col("key")).alias("key"), "nth",
+                   F.when(F.col("open"), half_key).alias("key"), "nth",
                    F.when(~F.col("open"), F.array(F.array(F.col("start"), F.col("start") + F.col("size")))).alias("runs"))).alias("found"))
                .select("doc_id", F.array_distinct(F.filter("found.key", lambda key: key.isNotNull())).alias("shared"),
                        F.transform(F.filter("found", lambda f: f["runs"].isNotNull()), lambda f: F.struct(f["nth"].alias("nth"), f["runs"].alias("runs"))
