@@ -151,8 +151,16 @@ def test_suffix_arrays():
             len(os.path.commonprefix([raw[a:], raw[b:]])) for a, b in zip(expected, expected[1:]))]
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_repeats_equal_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, batch_rows", [(1, 10_000), (2, 10_000), (3, 5)])
+def test_repeats_equal_brute_force_in_one_shard_or_many(spark, seed, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        compare_with_brute_force(spark, seed)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def compare_with_brute_force(spark, seed):
     rng = random.Random(seed)
     passages = ["".join(rng.choices("abcdé ", k=rng.randint(30, 200))) for _ in range(12)]
     texts = [None, "", "ab" * 400, *("".join(rng.choices(passages, k=rng.randint(1, 4))) for _ in range(60))]
