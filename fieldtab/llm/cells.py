@@ -14,6 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtab.session import run_path
+from fieldtab.sources.sinks import write_table
+
 #: Members of a cell that one comparison block may hold; fuller cells are compared block by block.
 BLOCK = 2048
 #: One row in so many is counted to find full cells. It only decides how work is dealt out.
@@ -26,10 +29,14 @@ def deal_cells(rows: DataFrame, cell: str, member: str) -> DataFrame:
     A cell of more than ``BLOCK`` members gets as many blocks as needed, and every pair of its
     blocks becomes a group of its own (``cell``, ``part``), so that no task meets a whole hot
     cell and every two members still meet.
+
+    Full cells are few. They are written first, so that Spark knows their size and joins them to the
+    rows without shuffling the rows once more.
     """
     full = (rows.where(F.pmod(F.xxhash64(member), F.lit(COUNTED)) == 0).groupBy(cell).count()
             .where(F.col("count") * COUNTED > BLOCK)
             .select(cell, F.ceil(F.col("count") * COUNTED / BLOCK).cast("int").alias("blocks")))
+    full = write_table(full, run_path(rows.sparkSession, "full_cells"))
     own = F.pmod(F.hash(member, F.lit("block")), "blocks")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (
         F.least(own, other) * F.col("blocks") + F.greatest(own, other)))

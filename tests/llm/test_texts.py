@@ -5,9 +5,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fieldtab.llm import bpe, decontamination, licences, personal_data, repeats, simhash
+from fieldtab.llm.cells import deal_cells
 
 ODD_TEXTS = [None, "", " ", "\n\t", "x", "é😀 \x85 z", "word " * 5000, "1" * 20000, "a." * 9000 + "@b" + ".c" * 3000]
 
@@ -106,6 +108,20 @@ def test_trees_find_secrets_without_their_names_and_redaction_keeps_the_rest(spa
     assert personal_data.fit_judge(docs.limit(0)).trees == []
 
 
+def test_full_cells_are_joined_without_another_shuffle(spark):
+    rows = spark.range(200_000).select("id", F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")).alias("cell"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        dealt = deal_cells(rows, "cell", "id")
+        plan = dealt._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert dealt.where("cell = 0").select("part").distinct().count() > 1
+    assert dealt.select("id").distinct().count() == 200_000
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(6)
     base = [" ".join(rng.choices([f"w{k}" for k in range(500)], k=120)) for _ in range(40)]
