@@ -34,8 +34,6 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 LONG_TOKEN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,200}+(?![A-Za-z0-9])"
 DIGIT_GROUPS = r"(?<![0-9])\(?[0-9]{2,4}[ ().-]{1,2}[0-9]{2,4}[ .-][0-9]{3,4}(?![0-9])"
 SECRET_NAME = r"""(?i)(?:pass(?:word|wd)?|token|secret|api_?key)\s{0,3}[:=]\s{0,3}["']?$"""
-#: Documents whose proposals the trees are trained on, at most.
-TRAINING_DOCUMENTS = 20_000
 TREES, DEPTH = 8, 3
 
 Span = Callable[[Column], Column]
@@ -149,15 +147,15 @@ class ProposalJudge:
 
 
 def fit_judge(docs: DataFrame) -> ProposalJudge:
-    """Train on the proposals of a bounded sample of documents, drawn by a hash of their id.
+    """Train on the proposals in three quarters of all documents, and calibrate on those in the others.
 
     Without proposals of both natures nothing can be learnt, and no spans are added.
     """
-    drawn = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     rows = write_table(
-        docs.join(F.broadcast(drawn), "doc_id").select("doc_id", F.explode(proposals(F.col("text"))).alias("m"))
+        docs.where(F.col("text").rlike("[0-9]"))  # no proposal is without a digit
+        .select("doc_id", F.explode(proposals(F.col("text"))).alias("m"))
         .select((F.xxhash64("doc_id") % 4 == 0).alias("calibrates"), F.col("m"), known_nature(F.col("m")).alias("label"),
-                *(f.alias(f"x{k}") for k, f in enumerate(features(F.col("m"))))).coalesce(4),
+                *(f.alias(f"x{k}") for k, f in enumerate(features(F.col("m"))))),
         run_path(docs.sparkSession, "proposals"))
     if rows.where("NOT calibrates").select("label").distinct().count() < 2:
         return ProposalJudge([], [])

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -108,6 +109,15 @@ def test_trees_find_secrets_without_their_names_and_redaction_keeps_the_rest(spa
     assert personal_data.fit_judge(docs.limit(0)).trees == []
 
 
+def test_judge_learns_from_every_document(spark):
+    # Made-up credentials and part numbers in a hundredth of the documents, those of the greatest hashes.
+    ids = spark.range(22_000).select(F.col("id").alias("doc_id"), F.row_number().over(Window.orderBy(F.desc(F.xxhash64("id")))).alias("place"))
+    text = (F.when(F.col("place") > 220, "nothing here")
+            .when(F.col("place") % 2 == 0, F.concat(F.lit("so password="), F.md5(F.col("doc_id").cast("string"))))
+            .otherwise(F.concat(F.lit("part 1234567890123"), F.col("doc_id") + 100_000)))
+    assert personal_data.fit_judge(ids.select("doc_id", text.alias("text"))).trees
+
+
 def test_full_cells_are_joined_without_another_shuffle(spark):
     rows = spark.range(200_000).select("id", F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")).alias("cell"))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
