@@ -37,6 +37,16 @@ def test_nearest_distances_equal_brute_force(spark, places, targets):
     assert nearest_distances(table(places), table(targets).limit(0), "lat", "lon", 1.0).isEmpty()
 
 
+@pytest.mark.parametrize("places, targets", [(ANYWHERE, ANYWHERE[::3] + 0.5), (np.r_[TOWN, EDGES], ANYWHERE[:9])])
+def test_nearest_target_may_lie_in_another_block(spark, places, targets):
+    table = lambda rows: spark.createDataFrame(pd.DataFrame(rows, columns=["lat", "lon"]))
+    found = nearest_distances(table(places), table(targets), "lat", "lon", 1.0, block=len(places) // 12).toPandas()
+    a, b = np.radians(found[["lat", "lon"]].to_numpy())[:, None], np.radians(targets)[None]
+    square = np.sin((a - b)[..., 0] / 2) ** 2 + np.cos(a[..., 0]) * np.cos(b[..., 0]) * np.sin((a - b)[..., 1] / 2) ** 2
+    np.testing.assert_allclose(found["distance"], 2 * np.arcsin(np.sqrt(np.minimum(square, 1))).min(axis=1), rtol=1e-9, atol=1e-12)
+    assert len(found) == len(np.unique(places, axis=0))
+
+
 @pytest.mark.parametrize("block_rows", [16, 1000])
 def test_best_matches_equal_brute_force_however_a_group_is_split(spark, block_rows):
     rng = random.Random(2)
