@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fieldtab.llm import bpe, decontamination, licences, personal_data, repeats, simhash
 from fieldtab.llm.cells import deal_cells
 
@@ -109,13 +110,22 @@ def test_trees_find_secrets_without_their_names_and_redaction_keeps_the_rest(spa
     assert personal_data.fit_judge(docs.limit(0)).trees == []
 
 
-def test_judge_learns_from_every_document(spark):
-    # Made-up credentials and part numbers in a hundredth of the documents, those of the greatest hashes.
+def rare_proposals(spark):
+    """Documents of which one in a hundred, those of the greatest hashes, has a made-up credential or part number."""
     ids = spark.range(22_000).select(F.col("id").alias("doc_id"), F.row_number().over(Window.orderBy(F.desc(F.xxhash64("id")))).alias("place"))
     text = (F.when(F.col("place") > 220, "nothing here")
             .when(F.col("place") % 2 == 0, F.concat(F.lit("so password="), F.md5(F.col("doc_id").cast("string"))))
             .otherwise(F.concat(F.lit("part 1234567890123"), F.col("doc_id") + 100_000)))
-    assert personal_data.fit_judge(ids.select("doc_id", text.alias("text"))).trees
+    return ids.select("doc_id", text.alias("text"))
+
+
+def test_judge_learns_from_every_document(spark):
+    assert personal_data.fit_judge(rare_proposals(spark)).trees
+
+
+def test_corpus_is_redacted_by_what_all_documents_teach(spark):
+    redacted = corpus_pipeline.redact_personal_data(spark, rare_proposals(spark), "")
+    assert redacted.where("text = 'so password=[secret]'").count() == 110
 
 
 def test_full_cells_are_joined_without_another_shuffle(spark):
