@@ -5,12 +5,13 @@ generous generators then propose further spans: long tokens that may be secrets,
 that may be phone numbers without a country code. Gradient-boosted trees judge the proposals by
 their format and surroundings. The trees learn from proposals whose nature the text gives away (a value
 assigned to a name such as ``password``, a number inside an international phone number), but never see
-that hint, so they also know such values elsewhere. A threshold calibrated on proposals kept out of
-training selects the spans that are added.
+that hint, so they also know such values elsewhere. Proposals above a threshold are added. At most one in
+a thousand of those that the text does not give away lies above it.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 
@@ -147,23 +148,25 @@ class ProposalJudge:
 
 
 def fit_judge(docs: DataFrame) -> ProposalJudge:
-    """Train on the proposals in three quarters of all documents, and calibrate on those in the others.
+    """Train on the proposals of all documents, and set the threshold by all of them.
 
     Without proposals of both natures nothing can be learnt, and no spans are added.
     """
     rows = write_table(
         docs.where(F.col("text").rlike("[0-9]"))  # no proposal is without a digit
-        .select("doc_id", F.explode(proposals(F.col("text"))).alias("m"))
-        .select((F.xxhash64("doc_id") % 4 == 0).alias("calibrates"), F.col("m"), known_nature(F.col("m")).alias("label"),
-                *(f.alias(f"x{k}") for k, f in enumerate(features(F.col("m"))))),
+        .select(F.explode(proposals(F.col("text"))).alias("m"))
+        .select("m", known_nature(F.col("m")).alias("label"), *(f.alias(f"x{k}") for k, f in enumerate(features(F.col("m"))))),
         run_path(docs.sparkSession, "proposals"))
-    if rows.where("NOT calibrates").select("label").distinct().count() < 2:
+    counts = [r["count"] for r in rows.groupBy("label").count().collect()]
+    if len(counts) < 2:
         return ProposalJudge([], [])
-    table_ = VectorAssembler(inputCols=[f"x{k}" for k in range(10)], outputCol="features").transform(rows.where("NOT calibrates"))
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3).fit(table_.select("features", "label"))
+    # Spark looks for split points in a sample of rows unless the square of maxBins reaches their number.
+    bins = max(32, math.isqrt(sum(counts)) + 1)
+    table_ = VectorAssembler(inputCols=[f"x{k}" for k in range(10)], outputCol="features").transform(rows)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=bins, seed=3).fit(table_.select("features", "label"))
     judge = ProposalJudge([t.toDebugString for t in model.trees], list(model.treeWeights))
-    worst = rows.where("calibrates AND label = 0").agg(F.percentile(judge.margin(F.col("m")), F.lit(0.999))).first()[0]
-    judge.threshold = max(0.0, worst or 0.0)
+    worst = rows.where("label = 0").agg(F.percentile(judge.margin(F.col("m")), F.lit(0.999))).first()[0]
+    judge.threshold = max(0.0, worst)
     return judge
 
 

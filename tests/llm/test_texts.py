@@ -128,6 +128,24 @@ def test_corpus_is_redacted_by_what_all_documents_teach(spark):
     assert redacted.where("text = 'so password=[secret]'").count() == 110
 
 
+def test_one_secret_among_many_proposals_is_learnt(spark):
+    # Made-up: one credential, longer than the 200,000 part numbers around it.
+    text = F.when(F.col("id") == 77_777, F.concat(F.lit("password="), F.repeat(F.lit("7"), F.lit(40)))).otherwise("part " + "7" * 30)
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = personal_data.with_spans(docs, personal_data.fit_judge(docs)).where(F.size("all_spans") > 0)
+    assert [r.doc_id for r in found.collect()] == [77_777]
+
+
+def test_harmless_tokens_of_any_document_raise_the_threshold(spark):
+    # Made-up credentials, and checksums that look like them, in all documents but every fourth by hash.
+    token = F.md5(F.col("id").cast("string"))
+    text = (F.when(F.xxhash64("id") % 4 == 0, "part " + "7" * 30)
+            .when(F.col("id") % 3 == 0, F.concat(F.lit("checksum "), token)).otherwise(F.concat(F.lit("password="), token)))
+    docs = spark.range(1200).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = personal_data.with_spans(docs, personal_data.fit_judge(docs)).where(F.size("all_spans") > 0)
+    assert found.where("text LIKE 'checksum%'").count() <= 1
+
+
 def test_full_cells_are_joined_without_another_shuffle(spark):
     rows = spark.range(200_000).select("id", F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")).alias("cell"))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
