anonymised_release: shuffle roster rows once and skip the sampling pass

Symptom: the release wrote 395 MB and read 590 MB of shuffle data for 0.07 GB of input.
Evidence: every released table was sorted over all files by the new ids. Spark ran each table's plan twice for that, once to sample the ids, and shuffled roster rows a second time after the join with their households.
Fix: roster rows are dealt, joined and written by a keyed hash of their submission, which tells as little about old ids as the new ids do. Respondents are dealt by a hash of the new id, which needs no sample. Ids travel as 16 bytes. Each file is still in random order; the order no longer runs on from file to file.
Effect: at 1 GB of input CPU 1334 -> 949 s, shuffle 3.96 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.20 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 512 -> 411 MB; at 6 GB of input CPU 4286 -> 2997 s, shuffle 23.70 -> 17.70 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 6.95 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 789 -> 822 MB; with hot keys, at 1 GB of input CPU 1152 -> 944 s, shuffle 3.96 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 512 -> 411 MB.

@@ -24,37 +24,51 @@ ROSTERS = {"stoves": "hh_stoves", "appliances": "hh_appliances"}
 
 
 def new_ids(secret: bytes):
-    """A function of (kind of respondent, old id) that gives the new id.
+    """A function of (kind of id, old id) that gives the new id, 16 bytes.
 
     Ids are keyed hashes. The key is drawn for one release and lives only in the memory of its run, so nobody can
     go from a new id to the old one, or link two releases. All tables get the same new id without a
     table that lists old and new ones, also when a task is repeated.
     """
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def new_id(kinds: pd.Series, ids: pd.Series) -> pd.Series:
-        return pd.Series([hmac.digest(secret, f"{kind}:{old}".encode(), "sha256").hex()[:32] for kind, old in zip(kinds, ids.astype(str))])
+        return pd.Series([hmac.digest(secret, f"{kind}:{old}".encode(), "sha256")[:16] for kind, old in zip(kinds, ids.astype(str))], dtype=object)
     return new_id
 
 
 def anonymised(households: DataFrame, enterprises: DataFrame, rosters: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The tables to release: respondents with a random ``respondent_id``, and the roster rows of these households.
 
-    ``households`` and ``enterprises`` hold one submission per respondent. Identifying columns are left out, and
-    rows are sorted by the new ids, so their order tells nothing about the old ones either.
+    ``households`` and ``enterprises`` hold one submission per respondent. Identifying columns are left out. Keyed
+    hashes alone decide which file a row goes to and where it stands there, so that tells nothing about the old ids
+    either. For rosters this is the hash of the parent submission, by which they are joined: they are shuffled once.
     """
     new_id = new_ids(secrets.token_bytes(32))
 
-    def release(df: DataFrame, key: str, *order: str) -> DataFrame:
-        named = df.withColumn("respondent_id", new_id(F.lit(key), F.col(key).cast("string")))
+    def keyed(kind: str, column: str | None = None) -> F.Column:
+        # Never null, so that a join on it needs no filter, for which the hashes would be computed once more.
+        return F.coalesce(new_id(F.lit(kind), F.col(column or kind).cast("string")), F.lit(b""))
+
+    def release(df: DataFrame) -> DataFrame:
+        return df.select(F.lower(F.hex("respondent_id")).alias("respondent_id"),
+                         *(c for c in df.columns if c not in ["respondent_id", *IDENTIFYING]))
+
+    def respondents(df: DataFrame, key: str) -> DataFrame:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (named.select("respondent_id", *(c for c in df.columns if c not in IDENTIFYING))
-                .repartitionByRange(parts, "respondent_id").sortWithinPartitions("respondent_id", *order))
+        return release(df.withColumn("respondent_id", keyed(key)).repartition(parts, "respondent_id")
+                       .sortWithinPartitions("respondent_id"))
+
+    parents = (households.where(F.col(UUID).isNotNull())
+               .select(keyed(UUID).alias("parent_uuid"), keyed("hhid").alias("respondent_id")))
+
+    def roster_rows(roster: DataFrame) -> DataFrame:
+        rows = (roster.drop("hhid").where(F.col("parent_uuid").isNotNull())
+                .withColumn("parent_uuid", keyed(UUID, "parent_uuid")))
+        return release(distinct_children(rows, "parent_uuid", ["row_index"]).join(parents, "parent_uuid")
+                       .sortWithinPartitions("parent_uuid"))
 
-    parents = households.select("hhid", F.col(UUID).alias("parent_uuid"))
-    rows = {name: distinct_children(roster.drop("hhid"), "parent_uuid", ["row_index"]).join(parents, "parent_uuid")
-            for name, roster in rosters.items()}
-    return {"households": release(households, "hhid"), "enterprises": release(enterprises, "entid"),
-            **{name: release(roster, "hhid", "row_index") for name, roster in rows.items()}}
+    return {"households": respondents(households, "hhid"), "enterprises": respondents(enterprises, "entid"),
+            **{name: roster_rows(roster) for name, roster in rosters.items()}}
 
 
 def anonymised_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +80,8 @@ def anonymised_release(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, table in tables.items():
         table.write.mode("errorifexists").parquet(f"{folder}/{name}")
     releases.publish(folder, tables)
-    released = {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+    # Ids are joined as bytes, half as long as their text.
+    released = {name: spark.read.parquet(f"{folder}/{name}").withColumn("respondent_id", F.unhex("respondent_id")) for name in tables}
     zones = released["households"].select("respondent_id", "zone")
     per_zone = [(released[name] if "zone" in released[name].columns else
                  released[name].groupBy("respondent_id").count().join(zones, "respondent_id")

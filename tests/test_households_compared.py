@@ -134,3 +134,30 @@ def test_each_release_draws_new_ids(spark, odd):
     households, enterprises = kept(spark, odd, HOUSEHOLD).limit(5), kept(spark, odd, ENTERPRISE).limit(5)
     ids = [{r[0] for r in anonymised(households, enterprises, {})["households"].select("respondent_id").collect()} for _ in range(2)]
     assert len(ids[0] | ids[1]) == 10
+
+
+def made_up_release(spark):
+    """Households, one without an id and one without a submission uuid, and a roster with copies and strangers."""
+    households = spark.createDataFrame([(k or None, f"u{k}" if k != 1 else None, "a", k) for k in range(40)],
+                                       f"hhid long, {UUID} string, zone string, q106 int")
+    roster = spark.createDataFrame([(f"u{k}" if k != 1 else None, 7, n, k) for k in range(50) for n in (1, 2, 2)],
+                                   "parent_uuid string, hhid long, row_index int, q502 int")
+    return anonymised(households, households.withColumnRenamed("hhid", "entid"), {"stoves": roster})
+
+
+def test_roster_rows_follow_their_submission_and_are_shuffled_once(spark):
+    tables = made_up_release(spark)
+    found = tables["households"].join(tables["stoves"], "respondent_id").select("q106", "q502", "row_index").collect()
+    assert sorted(map(tuple, found)) == [(k, k, n) for k in range(40) if k != 1 for n in (1, 2)]
+    assert tables["stoves"].count() == len(found) and tables["households"].count() == tables["enterprises"].count() == 40
+    assert {len(r[0]) for r in tables["stoves"].select("respondent_id").collect()} == {32}
+    for table in tables.values():
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "rangepartitioning" not in plan and plan.count("REPARTITION_BY") == 1
+
+
+def test_places_of_released_rows_do_not_follow_the_old_ids(spark):
+    one, other = made_up_release(spark), made_up_release(spark)
+    for name, answer in (("households", "q106"), ("enterprises", "q106"), ("stoves", "q502")):
+        places = [table[name].select(F.spark_partition_id(), answer).collect() for table in (one, other)]
+        assert places[0] != places[1] and [r[1] for r in places[0]] != sorted(r[1] for r in places[0])
