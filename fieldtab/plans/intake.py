household_upsert: merge a batch without a shuffle by submission uuid

Symptom: merging household submissions wrote and read 765 MB of shuffle data each for 0.04 GB of input.
Evidence: every merge first shuffled and sorted whole batch rows by submission uuid to drop copies, then shuffled them by household to keep the latest one.
Fix: the first step is gone. Copies of a submission belong to the same household, so keeping one row per household drops them too, and most of them before the shuffle.
Effect: at 1 GB of input CPU 940 -> 718 s, shuffle 7.66 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3517 -> 2209 s, shuffle 46.04 -> 31.45 GB, spill 7.35 -> 7.35 GB, read 13.73 -> 13.73 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 989 -> 738 s, shuffle 7.64 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -122,10 +122,10 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame, key: str) -> DataFr
 
     Repeats in the batch count once, and merging a batch again gives the
     same rows, since the winner of a key depends only on the set of rows.
+    Copies of a submission share its key, so picking one row per key also
+    settles them, without a shuffle by uuid before.
     """
-    rows = batch.dropDuplicates([UUID])
-    if stored is not None:
-        rows = stored.select(*batch.columns).unionByName(rows)
+    rows = batch if stored is None else stored.select(*batch.columns).unionByName(batch)
     return latest_per_key(rows, key)
 
 

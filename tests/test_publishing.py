@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtab.plans import batch
+from fieldtab.plans.intake import merge_latest, upsert
 from fieldtab.session import published_path
 from fieldtab.sources.sinks import BucketedTable, Releases, VersionedTable
 
@@ -54,6 +55,19 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, folder):
     assert sorted(map(tuple, BucketedTable(spark, folder, "id", buckets=3).current().collect())) == expected
 
 
+def test_a_merge_picks_the_latest_row_of_every_key_in_one_shuffle(spark, folder):
+    rows = lambda *some: spark.createDataFrame(some, "hhid long, submission_uuid string, submitted_at int, answer string")
+    first = rows((1, "a", 5, "x"), (1, "a", 5, "x"), (2, "b", 5, "x"), (2, "c", 5, "y"), (None, "d", 1, "x"), (None, "e", 2, "y"), (3, "f", None, "x"))
+    later = rows((1, "g", 4, "z"), (2, "h", 6, "z"), (2, "h", 6, "z"), (3, "i", 1, "z"), (4, "j", None, "z"), (None, "k", 1, "z"))
+    table = BucketedTable(spark, folder, "hhid", buckets=4)
+    for some in (first, later, later, later.limit(0)):
+        upsert(table, some)
+    assert {r.hhid: r.submission_uuid for r in table.current().collect()} == {1: "a", 2: "h", None: "e", 3: "i", 4: "j"}
+    assert table.current().count() == 5
+    for stored in (None, first):
+        assert merge_latest(stored, later, "hhid")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_the_newest_version_is_current_whatever_the_keys(spark, folder):
     table = VersionedTable(spark, folder)
     for n, key in enumerate(["z", "a", "m"]):
