@@ -61,10 +61,9 @@ def piece_splitters():
     return latin.findall, full.findall
 
 
-#: Pieces whose ids a worker remembers before it starts again with an empty memory.
+#: Pieces whose ids a worker remembers: those it met last, so that frequent words stay.
 REMEMBERED = 250_000
-#: A merge is kept as one number, its rank above the new token's id; this one stands for none.
-ID_BITS = 20
+#: Stands for the rank of a pair that does not merge.
 NO_MERGE = 1 << 60
 
 
@@ -88,10 +87,11 @@ class BytePairCodec:
         in_bytes = lambda token: bytes(code[c] for c in token)
         ids = {in_bytes(t): i for t, i in spec["model"]["vocab"].items()}
         self.byte_ids = [ids.get(bytes([b])) for b in range(256)]
-        self.merges = {}
+        self.merges, self.made = {}, []  # the rank of a pair, and the token that the merge of a rank makes
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = map(in_bytes, merge.split(" ") if isinstance(merge, str) else merge)
-            self.merges[ids[left], ids[right]] = rank << ID_BITS | ids[left + right]
+            self.merges[ids[left], ids[right]] = rank
+            self.made.append(ids[left + right])
         self.joined = {pair for token in ids for pair in zip(token, token[1:])}
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes_of = {i: t for t, i in ids.items()}
@@ -101,7 +101,7 @@ class BytePairCodec:
         self.split_added = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")"
         ).split if self.added else lambda text: [text]
-        self.memory = _Memory(self)
+        self.piece_ids = lru_cache(REMEMBERED)(self.encode_piece)
 
     def fragments(self, piece: bytes) -> list[bytes]:
         """``piece`` cut wherever a token boundary is certain."""
@@ -119,7 +119,7 @@ class BytePairCodec:
         found = [merge_of(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
         while found and (best := min(found)) != NO_MERGE:
             at = found.index(best)
-            ids[at:at + 2] = [best & (1 << ID_BITS) - 1]
+            ids[at:at + 2] = [self.made[best]]
             del found[at]
             if at:
                 found[at - 1] = merge_of((ids[at - 1], ids[at]), NO_MERGE)
@@ -134,7 +134,7 @@ class BytePairCodec:
 
         def offer(left: int) -> None:
             right = after[left]
-            if right < len(ids) and (found := self.merges.get((ids[left], ids[right]))):
+            if right < len(ids) and (found := self.merges.get((ids[left], ids[right]))) is not None:
                 heapq.heappush(heap, (found, left, ids[left], ids[right]))
 
         for k in range(len(ids) - 1):
@@ -144,7 +144,7 @@ class BytePairCodec:
             right = after[left]
             if ids[left] != a or right >= len(ids) or ids[right] != b:
                 continue
-            ids[left], ids[right] = merge & (1 << ID_BITS) - 1, None
+            ids[left], ids[right] = self.made[merge], None
             after[left] = after[right]
             if after[right] < len(ids):
                 before[after[right]] = left
@@ -160,36 +160,22 @@ class BytePairCodec:
             return self.split_any(text)
         return self.split_latin(text)
 
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
+        return tuple(chain.from_iterable(map(self.merge, self.fragments(piece.encode("utf-8")))))
+
     def encode(self, text: str) -> list[int]:
-        known = self.memory
-        if len(known) > REMEMBERED:
-            known.clear()
         out: list[int] = []
         for part in self.split_added(text):
             if part in self.added:
                 out.append(self.added[part])
             else:
-                out.extend(chain.from_iterable(map(known.__getitem__, self.split_pieces(part))))
+                out.extend(chain.from_iterable(map(self.piece_ids, self.split_pieces(part))))
         return out
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-class _Memory(dict):
-    """Ids of the pieces met so far; a new piece is encoded on first sight."""
-
-    def __init__(self, codec: BytePairCodec):
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        codec = self.codec
-        self[piece] = ids = tuple(chain.from_iterable(
-            map(codec.merge, codec.fragments(piece.encode("utf-8")))))
-        return ids
-
-
 @lru_cache(maxsize=1)
 def codec_of(vocabulary: str) -> BytePairCodec:
     """The codec of a vocabulary, kept with its memory for the later tasks of a worker."""

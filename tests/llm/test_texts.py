@@ -1,5 +1,6 @@
 """Text operators against plain versions of what they promise, on rows made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -34,6 +35,31 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_to_the_text(spark):
         assert row.score == "kept"
 
 
+def test_frequent_words_stay_remembered_among_many_rare_ones(monkeypatch):
+    merged = []
+
+    class Watched(bpe.BytePairCodec):
+        def merge(self, fragment):
+            merged.append(fragment)
+            return super().merge(fragment)
+
+    monkeypatch.setattr(bpe, "REMEMBERED", 50)
+    codec = Watched(bpe.read_vocabulary())
+    for k in range(300):
+        text = f" everywhere w{k:x}"
+        assert codec.decode(codec.encode(text)) == text
+    assert merged.count(b" everywhere") == 1
+
+
+def test_digests_are_those_of_the_ids_and_the_text(spark):
+    codec = bpe.codec_of(bpe.read_vocabulary())
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    rows = frame(spark, ODD_TEXTS)
+    expected = [(r.doc_id, len(ids := codec.encode(r.text or "")), sha(",".join(map(str, ids))), sha(r.text or "")) for r in rows.collect()]
+    assert sorted(map(tuple, bpe.token_digests(rows).collect()), key=repr) == sorted(expected, key=repr)
+    assert bpe.token_digests(rows.limit(0)).count() == 0
+
+
 def brute_passages(items, text, window):
     words, hit, names = decontamination.words_of(text), set(), set()
     for name, item in items:
